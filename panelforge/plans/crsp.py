@@ -93,9 +93,13 @@ def excess_returns(df: DataFrame, rates: DataFrame, scale: float) -> DataFrame:
     return j.withColumn("ret_exc", F.col("ret") - F.col("_rf") / F.lit(scale)).drop("_rmi", "_rf")
 
 
-def dealer_volume(vol, exchcd, date) -> F.Column:
-    """Volume restated for dealer-market double counting (exchcd 3) by date band."""
-    out = F.when(F.col(exchcd) != 3, F.col(vol))
+def dealer_volume(vol, is_dealer, date) -> F.Column:
+    """Volume restated for dealer-market double counting by date band.
+
+    `is_dealer` is an exchange column name (dealer market = code 3) or a boolean column.
+    """
+    flag = F.col(is_dealer) == 3 if isinstance(is_dealer, str) else is_dealer
+    out = F.when(~F.coalesce(flag, F.lit(False)), F.col(vol))
     for cutoff, div in DEALER_VOLUME_BANDS:
         out = out.when(F.col(date) < F.lit(cutoff).cast("date"), F.col(vol) / F.lit(div))
     return out.otherwise(F.col(vol))
