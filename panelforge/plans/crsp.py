@@ -120,7 +120,7 @@ def crsp_security_monthly(src: Sources) -> DataFrame:
     m = attach_names(m, src.crsp_names)
     m = attach_links(m, src.ccm_links)
     m = excess_returns(m, src.rate_months, 1.0)
-    m = (m.withColumn("bidask", (F.col("prc") < 0).cast("int"))
+    m = (m.withColumn("bidask", F.coalesce(F.col("prc") < 0, F.lit(False)).cast("int"))
          .withColumn("prc_raw", F.col("prc"))
          .withColumn("prc", F.abs("prc"))
          .withColumn("me", F.col("prc") * F.col("shrout") / 1000)
@@ -143,7 +143,7 @@ def crsp_security_daily(src: Sources) -> DataFrame:
     d = delisting_adjust(d, src.crsp_delist, "d")
     d = excess_returns(d, src.rate_months, 21.0)
     pos = (F.col("askhi") > 0) & (F.col("bidlo") > 0) & (F.col("prc") > 0)
-    d = (d.withColumn("bidask", (F.col("prc") < 0).cast("int"))
+    d = (d.withColumn("bidask", F.coalesce(F.col("prc") < 0, F.lit(False)).cast("int"))
          .withColumn("prc_high", F.when(pos, F.col("askhi")))
          .withColumn("prc_low", F.when(pos, F.col("bidlo")))
          .withColumn("prc", F.abs("prc"))

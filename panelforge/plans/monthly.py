@@ -59,8 +59,10 @@ def seasonality(df: DataFrame, spans=SEASONALITY_SPANS, ret: str = "ret", keys=(
         s_an = sum((F.coalesce(v, F.lit(0.0)) for v in an_vals[1:]), F.coalesce(an_vals[0], F.lit(0.0)))
         c_an = sum((v.isNotNull().cast("int") for v in an_vals[1:]), an_vals[0].isNotNull().cast("int"))
         an = F.when(an_ok & (c_an > 0), s_an / c_an)
-        n_lags = lo - hi + 1
-        na = F.when((rows_all == n_lags) & (c_all - c_an > 0),
+        # Every other-month lag needs its row; the same-month lags are not required here.
+        n_na_lags = lo - hi + 1 - len(an_lags)
+        an_rows = sum((e.cast("int") for e in an_exist[1:]), an_exist[0].cast("int"))
+        na = F.when((rows_all - an_rows == n_na_lags) & (c_all - c_an > 0),
                     (F.coalesce(s_all, F.lit(0.0)) - s_an) / (c_all - c_an))
         cols += [an.alias(f"seas_{a}_{b}an"), na.alias(f"seas_{a}_{b}na")]
     return df.select("*", *cols)

@@ -12,4 +12,4 @@ fa AS (SELECT * EXCLUDE (ni, n_cand, rn),
               CASE WHEN popsrc = 'I' THEN ib + coalesce(xi, 0) + coalesce("do", 0) ELSE ni END AS ni,
               year(datadate) * 12 + month(datadate) AS mi
        FROM k WHERE n_cand <= 2 AND rn = 1)
-SELECT gvkey, datadate, indfmt, curcd, sale, at, ni FROM fa
+SELECT gvkey, datadate, indfmt, curcd, sale, "at", ni FROM fa

@@ -12,8 +12,8 @@ fa AS (SELECT * EXCLUDE (ni, n_cand, rn),
               CASE WHEN popsrc = 'I' THEN ib + coalesce(xi, 0) + coalesce("do", 0) ELSE ni END AS ni,
               year(datadate) * 12 + month(datadate) AS mi
        FROM k WHERE n_cand <= 2 AND rn = 1),
-n AS (SELECT gvkey, datadate, mi, at, sale,
+n AS (SELECT gvkey, datadate, mi, "at", sale,
              least(mi + 18, coalesce(lead(mi) OVER (PARTITION BY gvkey ORDER BY datadate) + 4, mi + 18)) AS stop
       FROM fa),
-e AS (SELECT gvkey, datadate, at, sale, unnest(range(mi + 4, stop)) AS m FROM n WHERE stop > mi + 4)
-SELECT gvkey, last_day(make_date(CAST((m - 1) // 12 AS INTEGER), CAST(m - 12 * ((m - 1) // 12) AS INTEGER), 1)) AS public_date, datadate, at, sale FROM e
+e AS (SELECT gvkey, datadate, "at", sale, unnest(range(mi + 4, stop)) AS m FROM n WHERE stop > mi + 4)
+SELECT gvkey, last_day(make_date(CAST((m - 1) // 12 AS INTEGER), CAST(m - 12 * ((m - 1) // 12) AS INTEGER), 1)) AS public_date, datadate, "at", sale FROM e
