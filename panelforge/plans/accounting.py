@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from ..functions.dates import month_end_from_index, month_index
 from ..operators.panel import complete_panel, dedup_first, populate_forward, prefer_source
 from ..operators.stats import pos_div
+from ..session import stored
 from ..sources.schemas import ANNUAL_ITEMS, QUARTERLY_BALANCE, QUARTERLY_FLOWS, QUARTERLY_YTD
 from ..sources.tables import Sources
 from .fx import stored_fx, with_fx
@@ -220,8 +221,12 @@ def standardized_annual(spark: SparkSession, base: str, to_usd: bool = True) ->
     return a.select(*ANNUAL_KEEP, *MONEY_ITEMS, "me_fiscal")
 
 
+def stored_standardized_annual(spark: SparkSession, base: str) -> DataFrame:
+    return stored(spark, "standardized_annual", base, lambda: standardized_annual(spark, base))
+
+
 def run_standardized_annual_accounts(spark: SparkSession, base: str) -> DataFrame:
-    return standardized_annual(spark, base)
+    return stored_standardized_annual(spark, base)
 
 
 def standardized_quarterly(spark: SparkSession, base: str, to_usd: bool = True) -> DataFrame:
@@ -247,5 +252,9 @@ def standardized_quarterly(spark: SparkSession, base: str, to_usd: bool = True)
                     "cshoq", "ajexq", *money)
 
 
+def stored_standardized_quarterly(spark: SparkSession, base: str) -> DataFrame:
+    return stored(spark, "standardized_quarterly", base, lambda: standardized_quarterly(spark, base))
+
+
 def run_standardized_quarterly_accounts(spark: SparkSession, base: str) -> DataFrame:
-    return standardized_quarterly(spark, base)
+    return stored_standardized_quarterly(spark, base)

@@ -132,7 +132,10 @@ def crsp_security_monthly(src: Sources) -> DataFrame:
          .withColumn("prc_low", F.when((F.col("askhi") > 0) & (F.col("bidlo") > 0) & (F.col("prc_raw") > 0),
                                        F.col("bidlo"))))
     w = Window.partitionBy("permco", "eom")
-    return m.withColumn("me_company", F.sum("me").over(w))
+    wp = Window.partitionBy("permno").orderBy("date")
+    div = ((F.col("ret_raw") - F.col("retx")) * F.abs(F.lag("prc_raw").over(wp))
+           * F.lag("cfacshr").over(wp) / F.col("cfacshr"))
+    return m.withColumn("me_company", F.sum("me").over(w)).withColumn("div_tot", div)
 
 
 def crsp_security_daily(src: Sources) -> DataFrame:
