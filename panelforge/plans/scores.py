@@ -23,7 +23,10 @@ from ..sources.schemas import ANNUAL_ITEMS
 from .accounting import point_in_time, stored_standardized_annual, stored_standardized_quarterly
 
 KEYS = ["gvkey"]
-W = Window.partitionBy(*KEYS).orderBy("mi")
+
+
+def _firm_window():
+    return Window.partitionBy(*KEYS).orderBy("mi")
 
 
 def z(c) -> Column:
@@ -43,7 +46,7 @@ def nsum(*cols) -> Column:
 
 def lag(c, k: int = 12) -> Column:
     """The same firm's value exactly k months earlier on the grid."""
-    return F.first(_c(c)).over(W.rangeBetween(-k, -k))
+    return F.first(_c(c)).over(_firm_window().rangeBetween(-k, -k))
 
 
 def delta(c, k: int = 12) -> Column:
