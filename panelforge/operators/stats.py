@@ -30,10 +30,9 @@ def group_percentiles(df: DataFrame, by: list[str], col: str, ps: list[float], n
                       count_as: str | None = "n", approx: bool = False) -> DataFrame:
     """Exact linearly interpolated percentiles of `col` per group (approx=True for sketches)."""
     x = F.col(col)
-    if approx:
-        arr = F.percentile_approx(x, ps, 10000)
-    else:
-        arr = F.percentile(x, F.array(*[F.lit(float(p)) for p in ps]))
+    if not approx:
+        return exact_percentiles(df, by, col, ps, names, count_as)
+    arr = F.percentile_approx(x, ps, 10000)
     aggs = [arr.alias("_p")]
     if count_as:
         aggs.append(F.count(x).alias(count_as))
@@ -111,15 +110,13 @@ def winsorize(df: DataFrame, by: list[str], cols: list[str], lo: float = 0.001,
               trim: bool = False, suffix: str = "") -> DataFrame:
     """Clip each column to its group's exact lo/hi percentiles (or NULL outliers when trim).
 
-    The bounds are one small row per group, joined back on the group key. NULL values
-    and NULL bounds pass through unchanged.
+    The bounds are one small row per group (see exact_percentiles), joined back on the
+    group key. NULL values and NULL bounds pass through unchanged.
     """
-    aggs = []
+    j = df
     for c in cols:
-        p = F.percentile(F.col(c), F.array(F.lit(lo), F.lit(hi)))
-        aggs += [p[0].alias(f"_lo_{c}"), p[1].alias(f"_hi_{c}")]
-    bounds = df.groupBy(*by).agg(*aggs)
-    j = df.join(bounds, by, "left")
+        bounds = exact_percentiles(df, by, c, [lo, hi], [f"_lo_{c}", f"_hi_{c}"], count_as=None)
+        j = j.join(bounds, by, "left")
     out = []
     for c in cols:
         x, l, h = F.col(c), F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
@@ -191,3 +188,62 @@ def residuals(df: DataFrame, fit: DataFrame, keys: list[str], y: str, xs: list[s
     for i, x in enumerate(xs):
         pred = pred + F.col(f"{prefix}{i + 1}") * F.col(x)
     return j.withColumn(out, F.col(y) - pred)
+
+
+def exact_percentiles(df: DataFrame, by: list[str], col: str, ps: list[float], names: list[str],
+                      count_as: str | None = "n", accuracy: int = 10000) -> DataFrame:
+    """Exact, linearly interpolated percentiles per group without gathering a group in one task.
+
+    The value at 0-based rank h = (n-1)p is interpolated between the values at floor(h)
+    and floor(h)+1, as `percentile` does. A quantile sketch (rank error at most n/accuracy)
+    first brackets those ranks per group; then only the rows inside the bracket are
+    reduced to (value, count) pairs and ranked, starting from the exact count of rows
+    below the bracket. The bracket holds about 4n/accuracy rank positions, and ties
+    collapse into one pair, so even a group holding a third of the data contributes a
+    small table. Groups with fewer than 4*accuracy rows are ranked whole (as pairs).
+    """
+    x = F.col(col)
+    d = df.filter(x.isNotNull()).select(*by, x.cast("double").alias("_x"))
+    eps = 2.0 / accuracy
+    qs = sorted({min(1.0, max(0.0, p + s * eps)) for p in ps for s in (-1, 1)})
+    stats = d.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_x", qs, accuracy).alias("_q"))
+    small = F.col("_n") < 4 * accuracy
+    ninf, pinf = F.lit(float("-inf")), F.lit(float("inf"))
+    bounds = []
+    for i, p in enumerate(ps):
+        lo = F.col("_q")[qs.index(min(1.0, max(0.0, p - eps)))]
+        hi = F.col("_q")[qs.index(min(1.0, max(0.0, p + eps)))]
+        bounds += [F.when(small, ninf).otherwise(lo).alias(f"_lo{i}"), F.when(small, pinf).otherwise(hi).alias(f"_hi{i}")]
+    stats = stats.select(*by, "_n", *bounds)
+    j = d.join(stats, by)
+    below = j.groupBy(*by).agg(*[F.sum((F.col("_x") < F.col(f"_lo{i}")).cast("long")).alias(f"_c{i}")
+                                 for i in range(len(ps))])
+    hits = F.array(*[F.when((F.col("_x") >= F.col(f"_lo{i}")) & (F.col("_x") <= F.col(f"_hi{i}")), F.lit(i))
+                     for i in range(len(ps))])
+    pairs = (j.select(*by, "_x", F.explode(F.filter(hits, lambda v: v.isNotNull())).alias("_i"))
+             .groupBy(*by, "_i", "_x").agg(F.count(F.lit(1)).alias("_cnt")))
+    w = Window.partitionBy(*by, "_i").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    pairs = pairs.withColumn("_cum", F.sum("_cnt").over(w))
+    meta = stats.select(*by, "_n").join(below, by)
+    rows = []
+    for i, p in enumerate(ps):
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        rows.append(meta.select(*by, "_n", F.lit(i).alias("_i"), F.col(f"_c{i}").alias("_c"),
+                                F.floor(h).cast("long").alias("_k0"),
+                                F.least(F.floor(h).cast("long") + 1, F.col("_n") - 1).alias("_k1"),
+                                (h - F.floor(h)).alias("_f")))
+    targets = rows[0]
+    for r in rows[1:]:
+        targets = targets.unionByName(r)
+    t = pairs.join(targets, by + ["_i"])
+    first = F.col("_c") + F.col("_cum") - F.col("_cnt")
+    last = F.col("_c") + F.col("_cum") - 1
+    picked = t.groupBy(*by, "_i", "_n", "_f").agg(
+        F.max(F.when((first <= F.col("_k0")) & (F.col("_k0") <= last), F.col("_x"))).alias("_v0"),
+        F.max(F.when((first <= F.col("_k1")) & (F.col("_k1") <= last), F.col("_x"))).alias("_v1"))
+    val = F.col("_v0") + F.col("_f") * (F.col("_v1") - F.col("_v0"))
+    wide = picked.groupBy(*by, "_n").pivot("_i", list(range(len(ps)))).agg(F.first(val))
+    out = [F.col(str(i)).alias(nm) for i, nm in enumerate(names)]
+    if count_as:
+        return wide.select(*by, F.col("_n").alias(count_as), *out)
+    return wide.select(*by, *out)

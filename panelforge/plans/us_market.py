@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..operators.panel import MonthLag
-from ..operators.stats import adjusted_skewness, group_percentiles, safe_div, z_rank
+from ..operators.stats import adjusted_skewness, exact_percentiles, group_percentiles, safe_div, z_rank
 from ..sources.tables import Sources
 from .crsp import crsp_monthly_returns, stored_crsp_daily, stored_crsp_monthly
 
@@ -81,13 +81,12 @@ RETURN_CUTOFF_SUFFIXES = ["0_1", "1", "99", "99_9"]
 def return_cutoffs(csm: DataFrame) -> DataFrame:
     """Exact 0.1, 1, 99, 99.9 percentiles of ret and ret_exc per month for common main-exchange stocks."""
     s = csm.filter(F.col("shrcd").between(10, 12) & (F.col("exch_main") == 1) & F.col("ret_exc").isNotNull())
-    ps = F.array(*[F.lit(p) for p in RETURN_CUTOFF_POINTS])
-    agg = s.groupBy("eom").agg(F.count(F.lit(1)).alias("n"),
-                               F.percentile("ret", ps).alias("_r"),
-                               F.percentile("ret_exc", ps).alias("_e"))
-    cols = [F.col("_r")[i].alias(f"ret_{s_}") for i, s_ in enumerate(RETURN_CUTOFF_SUFFIXES)]
-    cols += [F.col("_e")[i].alias(f"ret_exc_{s_}") for i, s_ in enumerate(RETURN_CUTOFF_SUFFIXES)]
-    return agg.select("eom", "n", *cols)
+    r = exact_percentiles(s, ["eom"], "ret", RETURN_CUTOFF_POINTS,
+                          [f"ret_{x}" for x in RETURN_CUTOFF_SUFFIXES], count_as=None)
+    e = exact_percentiles(s, ["eom"], "ret_exc", RETURN_CUTOFF_POINTS,
+                          [f"ret_exc_{x}" for x in RETURN_CUTOFF_SUFFIXES], count_as="n")
+    return e.join(r, "eom", "left").select("eom", "n", *[f"ret_{x}" for x in RETURN_CUTOFF_SUFFIXES],
+                                           *[f"ret_exc_{x}" for x in RETURN_CUTOFF_SUFFIXES])
 
 
 def run_us_market_returns_monthly(spark: SparkSession, base: str) -> DataFrame:

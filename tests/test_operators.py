@@ -121,3 +121,19 @@ def test_group_ols_and_residuals_match_numpy(spark):
     assert fit[9].b_1 is None and fit[9].sse is None
     res = residuals(df.filter("g = 1"), ols_by_group(df, ["g"], "y", ["x1", "x2"]), ["g"], "y", ["x1", "x2"])
     assert abs(sum(r.resid for r in res.collect())) < 1e-9
+
+
+def test_exact_percentiles_match_numpy_with_and_without_sketch_bracket(spark):
+    from panelforge.operators.stats import exact_percentiles
+    rng = np.random.default_rng(5)
+    rows = [(1, float(v)) for v in rng.normal(size=3000)] + [(2, float(v)) for v in rng.integers(0, 4, size=900)]
+    rows += [(3, 7.0), (1, None)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    ps = [0.001, 0.2, 0.5, 0.999]
+    for accuracy in (50, 10000):
+        got = {r.g: r for r in exact_percentiles(df, ["g"], "x", ps, ["a", "b", "c", "d"], accuracy=accuracy).collect()}
+        for g in (1, 2, 3):
+            xs = np.array([r[1] for r in rows if r[0] == g and r[1] is not None])
+            want = np.percentile(xs, [p * 100 for p in ps])
+            assert [got[g].a, got[g].b, got[g].c, got[g].d] == pytest.approx(list(want), abs=1e-12)
+            assert got[g].n == len(xs)
