@@ -18,7 +18,7 @@ from ..operators.panel import complete_panel, dedup_first, populate_forward, pre
 from ..operators.stats import pos_div
 from ..session import stored
 from ..sources.schemas import ANNUAL_ITEMS, QUARTERLY_BALANCE, QUARTERLY_FLOWS, QUARTERLY_YTD
-from ..sources.tables import Sources
+from ..sources.tables import Sources, drop_repeats
 from .fx import stored_fx, with_fx
 
 # Months after the fiscal year end before a statement is public, and its maximum age.
@@ -42,7 +42,8 @@ def candidate_statements(annual: DataFrame) -> DataFrame:
     industrial or financial format; exact repeated rows once."""
     fmt_ok = (((F.col("popsrc") == "D") & (F.col("datafmt") == "STD"))
               | ((F.col("popsrc") == "I") & (F.col("datafmt") == "HIST_STD")))
-    return annual.filter((F.col("consol") == "C") & fmt_ok & F.col("indfmt").isin("INDL", "FS")).distinct()
+    return drop_repeats(annual.filter((F.col("consol") == "C") & fmt_ok & F.col("indfmt").isin("INDL", "FS")),
+                        "comp_annual")
 
 
 def choose_format(candidates: DataFrame) -> DataFrame:
@@ -85,7 +86,8 @@ def run_fundamentals_to_usd(spark: SparkSession, base: str) -> DataFrame:
 
 def quarterly_statements(src: Sources) -> DataFrame:
     """Industrial consolidated quarterly rows, one per (gvkey, datadate): the smaller datafmt."""
-    q = src.raw("comp_quarterly").filter((F.col("indfmt") == "INDL") & (F.col("consol") == "C")).distinct()
+    q = drop_repeats(src.raw("comp_quarterly").filter((F.col("indfmt") == "INDL") & (F.col("consol") == "C")),
+                     "comp_quarterly")
     return dedup_first(q, ["gvkey", "datadate"], [F.col("datafmt"), F.col("popsrc")])
 
 

@@ -15,9 +15,33 @@ def read_source(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     return reader.format(fmt).load(f"{base}/{name}.{fmt}")
 
 
+# Columns on which two rows of a table are exact copies when they agree (a delivery
+# guarantee). De-duplicating on them equals dropping exact repeats, but unlike a
+# whole-row distinct it lets the scan read only the columns a job uses.
+COPY_KEYS: dict[str, list[str]] = {
+    "comp_daily": ["gvkey", "iid", "datadate"],
+    "comp_securities": ["gvkey", "iid"],
+    "crsp_daily": ["permno", "date"],
+    "crsp_monthly": ["permno", "date"],
+    "crsp_names": ["permno", "namedt"],
+    "crsp_delist": ["permno"],
+    "comp_annual": ["gvkey", "datadate", "indfmt", "datafmt", "popsrc", "consol"],
+    "comp_quarterly": ["gvkey", "datadate", "indfmt", "datafmt", "popsrc", "consol"],
+    "comp_gics": ["gvkey", "indfrom"],
+    "fx_daily": ["tocurd", "datadate"],
+    "rate_months": ["caldt"],
+}
+
+
+def drop_repeats(df: DataFrame, name: str) -> DataFrame:
+    """Remove exact repeated rows of a raw table."""
+    keys = COPY_KEYS.get(name)
+    return df.dropDuplicates(keys) if keys else df.distinct()
+
+
 def read_distinct(spark: SparkSession, base: str, name: str) -> DataFrame:
     """A raw table with exact repeated rows removed (deliveries repeat some rows)."""
-    return read_source(spark, base, name).distinct()
+    return drop_repeats(read_source(spark, base, name), name)
 
 
 class Sources:
