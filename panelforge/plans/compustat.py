@@ -37,8 +37,8 @@ def index_returns(prices: DataFrame, fx: DataFrame) -> DataFrame:
     ret = F.col("ri") / F.lag("ri").over(w) - 1
     ret_local = F.when(F.col("curcdd") != F.lag("curcdd").over(w), ret) \
         .otherwise(F.col("ri_local") / F.lag("ri_local").over(w) - 1)
-    return (p.withColumn("ret", ret).withColumn("ret_local", ret_local)
-            .withColumn("ret_lag_dif", F.datediff("datadate", F.lag("datadate").over(w)).cast("int")))
+    return p.withColumns({"ret": ret, "ret_local": ret_local,
+                          "ret_lag_dif": F.datediff("datadate", F.lag("datadate").over(w)).cast("int")})
 
 
 def stored_index_returns(spark: SparkSession, base: str) -> DataFrame:
@@ -65,9 +65,9 @@ def delisting_series(rets: DataFrame, securities: DataFrame) -> DataFrame:
     j = j.filter(~inactive | (F.col("datadate") <= F.col("_last")))
     hit = inactive & (F.col("datadate") == F.col("_last")) & F.col("dlrsni").isin(FAILURE_REASONS)
     f = F.lit(1 + FAILURE_RETURN)
-    return (j.withColumn("ret", F.when(hit, (1 + F.col("ret")) * f - 1).otherwise(F.col("ret")))
-            .withColumn("ret_local", F.when(hit, (1 + F.col("ret_local")) * f - 1).otherwise(F.col("ret_local")))
-            .drop("_last"))
+    return j.withColumns({"ret": F.when(hit, (1 + F.col("ret")) * f - 1).otherwise(F.col("ret")),
+                          "ret_local": F.when(hit, (1 + F.col("ret_local")) * f - 1).otherwise(F.col("ret_local"))}
+                         ).drop("_last")
 
 
 def run_comp_delisting_series(spark: SparkSession, base: str) -> DataFrame:
@@ -131,23 +131,27 @@ def comp_security_daily(spark: SparkSession, base: str) -> DataFrame:
     p = src.comp_daily
     p = p.join(firm_shares(src), ["gvkey", "datadate"], "left")
     q = F.coalesce("qunit", F.lit(1.0))
-    p = (p.withColumn("prc_local", F.col("prccd") / q)
-         .withColumn("prc_high_l", F.when(F.col("prcstd") != 5, F.col("prchd") / q))
-         .withColumn("prc_low_l", F.when(F.col("prcstd") != 5, F.col("prcld") / q))
-         .withColumn("shares", F.coalesce(F.col("cshoc") / 1e6,
-                                          F.col("csho_fund") * F.col("ajex_fund") / F.col("ajexdi")))
-         .withColumn("tvol", dealer_volume("cshtrd", F.col("exchg") == 14, "datadate"))
-         .withColumn("adjfct", F.col("ajexdi")))
+    p = p.withColumns({
+        "prc_local": F.col("prccd") / q,
+        "prc_high_l": F.when(F.col("prcstd") != 5, F.col("prchd") / q),
+        "prc_low_l": F.when(F.col("prcstd") != 5, F.col("prcld") / q),
+        "shares": F.coalesce(F.col("cshoc") / 1e6, F.col("csho_fund") * F.col("ajex_fund") / F.col("ajexdi")),
+        "tvol": dealer_volume("cshtrd", F.col("exchg") == 14, "datadate"),
+        "adjfct": F.col("ajexdi"),
+    })
     p = with_fx(p, fx, "curcdd", "datadate", "fx")
     p = with_fx(p, fx, "curcddv", "datadate", "fx_div")
-    p = (p.withColumn("prc", F.col("prc_local") * F.col("fx"))
-         .withColumn("prc_high", F.col("prc_high_l") * F.col("fx"))
-         .withColumn("prc_low", F.col("prc_low_l") * F.col("fx"))
-         .withColumn("me", F.col("prc") * F.col("shares"))
-         .withColumn("dolvol", F.col("tvol") * F.col("prc"))
-         .withColumn("div_tot", F.coalesce("div", F.lit(0.0)) * F.col("fx_div"))
-         .withColumn("div_cash", F.coalesce("divd", F.lit(0.0)) * F.col("fx_div"))
-         .withColumn("div_spc", F.coalesce("divsp", F.lit(0.0)) * F.col("fx_div")))
+    prc = F.col("prc_local") * F.col("fx")
+    p = p.withColumns({
+        "prc": prc,
+        "prc_high": F.col("prc_high_l") * F.col("fx"),
+        "prc_low": F.col("prc_low_l") * F.col("fx"),
+        "me": prc * F.col("shares"),
+        "dolvol": F.col("tvol") * prc,
+        "div_tot": F.coalesce("div", F.lit(0.0)) * F.col("fx_div"),
+        "div_cash": F.coalesce("divd", F.lit(0.0)) * F.col("fx_div"),
+        "div_spc": F.coalesce("divsp", F.lit(0.0)) * F.col("fx_div"),
+    })
     rets = delisting_series(stored_index_returns(spark, base), src.comp_securities) \
         .select("gvkey", "iid", "datadate", "ret", "ret_local", "ret_lag_dif")
     p = p.join(rets, ["gvkey", "iid", "datadate"], "left")
@@ -200,21 +204,20 @@ def comp_security_monthly(daily: DataFrame, rets: DataFrame) -> DataFrame:
     lastrow = d.groupBy("gvkey", "iid", "eom").agg(last.alias("_l"))
     m = lastrow.join(agg, ["gvkey", "iid", "eom"], "left").select("gvkey", "iid", "eom", "_l.*", "_hi", "_lo",
                                                                   "_tv", "dolvol", "_dt", "_dc", "_ds")
-    m = (m.withColumn("prc_high", F.col("_hi") * F.col("adjfct")).withColumn("prc_low", F.col("_lo") * F.col("adjfct"))
-         .withColumn("tvol", F.col("_tv") * F.col("adjfct")).withColumn("div_tot", F.col("_dt") * F.col("adjfct"))
-         .withColumn("div_cash", F.col("_dc") * F.col("adjfct")).withColumn("div_spc", F.col("_ds") * F.col("adjfct"))
-         .drop("_hi", "_lo", "_tv", "_dt", "_dc", "_ds"))
+    m = m.withColumns({out: F.col(src_) * F.col("adjfct") for out, src_ in
+                       (("prc_high", "_hi"), ("prc_low", "_lo"), ("tvol", "_tv"), ("div_tot", "_dt"),
+                        ("div_cash", "_dc"), ("div_spc", "_ds"))}).drop("_hi", "_lo", "_tv", "_dt", "_dc", "_ds")
     # Monthly returns from the index level at the month's last valid day.
     r = rets.filter(F.col("ri").isNotNull()).withColumn("eom", month_end("datadate"))
     rl = r.groupBy("gvkey", "iid", "eom").agg(
         F.max_by(F.struct("ri", "ri_local", "curcdd", "datadate"), "datadate").alias("_r"))
     w = Window.partitionBy("gvkey", "iid").orderBy("eom")
     rl = rl.select("gvkey", "iid", "eom", "_r.*")
-    rl = (rl.withColumn("ret", F.col("ri") / F.lag("ri").over(w) - 1)
-          .withColumn("ret_local", F.when(F.col("curcdd") != F.lag("curcdd").over(w), F.col("ret"))
-                      .otherwise(F.col("ri_local") / F.lag("ri_local").over(w) - 1))
-          .withColumn("ret_lag_dif", (month_index("eom") - month_index(F.lag("eom").over(w))).cast("int"))
-          .select("gvkey", "iid", "eom", "ret", "ret_local", "ret_lag_dif"))
+    ret = F.col("ri") / F.lag("ri").over(w) - 1
+    rl = rl.select("gvkey", "iid", "eom", ret.alias("ret"),
+                   F.when(F.col("curcdd") != F.lag("curcdd").over(w), ret)
+                   .otherwise(F.col("ri_local") / F.lag("ri_local").over(w) - 1).alias("ret_local"),
+                   (month_index("eom") - month_index(F.lag("eom").over(w))).cast("int").alias("ret_lag_dif"))
     return m.join(rl, ["gvkey", "iid", "eom"], "left")
 
 

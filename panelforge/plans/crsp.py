@@ -107,8 +107,10 @@ def dealer_volume(vol, is_dealer, date) -> F.Column:
 
 def crsp_monthly_returns(src: Sources) -> DataFrame:
     """Distinct monthly rows with delisting-adjusted ret, eom and month index, one per (permno, month)."""
-    m = src.crsp_monthly.withColumn("eom", month_end("date")).withColumn("mi", month_index("date"))
-    m = dedup_first(m, ["permno", "eom"], [F.col("date").desc()])
+    raw = src.raw("crsp_monthly").withColumns({"eom": month_end("date"), "mi": month_index("date")})
+    # Rows agreeing on (permno, date) are copies, so keeping the latest date per month also
+    # drops repeated rows: one shuffle instead of two.
+    m = dedup_first(raw, ["permno", "eom"], [F.col("date").desc()])
     m = m.withColumn("ret_raw", F.col("ret"))
     m = delisting_adjust(m, src.crsp_delist, "m")
     return m
@@ -120,17 +122,19 @@ def crsp_security_monthly(src: Sources) -> DataFrame:
     m = attach_names(m, src.crsp_names)
     m = attach_links(m, src.ccm_links)
     m = excess_returns(m, src.rate_months, 1.0)
-    m = (m.withColumn("bidask", F.coalesce(F.col("prc") < 0, F.lit(False)).cast("int"))
-         .withColumn("prc_raw", F.col("prc"))
-         .withColumn("prc", F.abs("prc"))
-         .withColumn("me", F.col("prc") * F.col("shrout") / 1000)
-         .withColumn("vol", F.col("vol") * 100)
-         .withColumn("dolvol", F.col("prc") * F.col("vol"))
-         .withColumn("exch_main", F.col("exchcd").isin(1, 2, 3).cast("int"))
-         .withColumn("prc_high", F.when((F.col("askhi") > 0) & (F.col("bidlo") > 0) & (F.col("prc_raw") > 0),
-                                        F.col("askhi")))
-         .withColumn("prc_low", F.when((F.col("askhi") > 0) & (F.col("bidlo") > 0) & (F.col("prc_raw") > 0),
-                                       F.col("bidlo"))))
+    prc = F.abs("prc")
+    pos = (F.col("askhi") > 0) & (F.col("bidlo") > 0) & (F.col("prc") > 0)
+    m = m.withColumns({
+        "bidask": F.coalesce(F.col("prc") < 0, F.lit(False)).cast("int"),
+        "prc_raw": F.col("prc"),
+        "prc": prc,
+        "me": prc * F.col("shrout") / 1000,
+        "vol": F.col("vol") * 100,
+        "dolvol": prc * F.col("vol") * 100,
+        "exch_main": F.col("exchcd").isin(1, 2, 3).cast("int"),
+        "prc_high": F.when(pos, F.col("askhi")),
+        "prc_low": F.when(pos, F.col("bidlo")),
+    })
     w = Window.partitionBy("permco", "eom")
     wp = Window.partitionBy("permno").orderBy("date")
     div = ((F.col("ret_raw") - F.col("retx")) * F.abs(F.lag("prc_raw").over(wp))
@@ -140,20 +144,24 @@ def crsp_security_monthly(src: Sources) -> DataFrame:
 
 def crsp_security_daily(src: Sources) -> DataFrame:
     """The US daily security file with every column later jobs need."""
-    d = src.crsp_daily.withColumn("eom", month_end("date")).withColumn("ret_raw", F.col("ret"))
+    d = src.crsp_daily.withColumns({"eom": month_end("date"), "ret_raw": F.col("ret")})
     d = attach_names(d, src.crsp_names)
     d = attach_links(d, src.ccm_links)
     d = delisting_adjust(d, src.crsp_delist, "d")
     d = excess_returns(d, src.rate_months, 21.0)
     pos = (F.col("askhi") > 0) & (F.col("bidlo") > 0) & (F.col("prc") > 0)
-    d = (d.withColumn("bidask", F.coalesce(F.col("prc") < 0, F.lit(False)).cast("int"))
-         .withColumn("prc_high", F.when(pos, F.col("askhi")))
-         .withColumn("prc_low", F.when(pos, F.col("bidlo")))
-         .withColumn("prc", F.abs("prc"))
-         .withColumn("me", F.col("prc") * F.col("shrout") / 1000)
-         .withColumn("vol", dealer_volume("vol", "exchcd", "date"))
-         .withColumn("dolvol", F.col("prc") * F.col("vol"))
-         .withColumn("exch_main", F.col("exchcd").isin(1, 2, 3).cast("int")))
+    prc = F.abs("prc")
+    vol = dealer_volume("vol", "exchcd", "date")
+    d = d.withColumns({
+        "bidask": F.coalesce(F.col("prc") < 0, F.lit(False)).cast("int"),
+        "prc_high": F.when(pos, F.col("askhi")),
+        "prc_low": F.when(pos, F.col("bidlo")),
+        "prc": prc,
+        "me": prc * F.col("shrout") / 1000,
+        "vol": vol,
+        "dolvol": prc * vol,
+        "exch_main": F.col("exchcd").isin(1, 2, 3).cast("int"),
+    })
     w = Window.partitionBy("permco", "date")
     return d.withColumn("me_company", F.sum("me").over(w))
 

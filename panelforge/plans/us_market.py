@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..functions.dates import month_index
 from ..operators.panel import MonthLag
 from ..operators.stats import adjusted_skewness, exact_percentiles, group_percentiles, safe_div, z_rank
+from ..session import stored
 from ..sources.tables import Sources
 from .crsp import crsp_monthly_returns, stored_crsp_daily, stored_crsp_monthly
 
@@ -143,3 +145,98 @@ def run_group_return_moments(spark: SparkSession, base: str) -> DataFrame:
 
 __all__ = ["market_returns_monthly", "market_returns_daily", "nyse_size_cutoffs", "size_groups",
            "return_cutoffs", "z_rank"]
+
+
+# ---------------------------------------------------------------- world market returns
+
+WORLD_CUTOFF_COLUMNS = ["ret", "ret_local", "ret_exc"]
+# Countries left out of the cutoff sample (hyperinflation returns).
+CUTOFF_EXCLUDED_COUNTRIES = ["ZWE"]
+
+
+def _period(freq: str) -> str:
+    return "eom" if freq == "m" else "date"
+
+
+def world_return_cutoffs(panel: DataFrame, freq: str = "m") -> DataFrame:
+    """0.1, 1, 99 and 99.9th percentiles of ret, ret_local and ret_exc per period over
+    main-universe rows with an excess return, all countries but the excluded ones."""
+    from .world import main_universe
+    p = _period(freq)
+    s = main_universe(panel).filter(F.col("ret_exc").isNotNull() & ~F.col("excntry").isin(CUTOFF_EXCLUDED_COUNTRIES))
+    out = None
+    for c in WORLD_CUTOFF_COLUMNS:
+        e = exact_percentiles(s, [p], c, RETURN_CUTOFF_POINTS, [f"{c}_{x}" for x in RETURN_CUTOFF_SUFFIXES],
+                              count_as="n" if c == "ret_exc" else None)
+        out = e if out is None else out.join(e, p, "full")
+    return out
+
+
+def world_market_returns(panel: DataFrame, cutoffs: DataFrame, freq: str = "m", max_gap_days: int = 14,
+                         thin_share: float = 0.25) -> DataFrame:
+    """Value- and equal-weighted market returns per country and period, in local currency,
+    USD and excess of the risk-free rate.
+
+    Weights are each security's previous row's market equity, taken before screening.
+    Global (non-CRSP) returns are clipped at the period's 0.1/99.9 percentiles first.
+    Daily series drop days with under 25% of the country-month's peak stock count.
+    """
+    from .world import main_universe
+    p = _period(freq)
+    if freq == "m":
+        w = Window.partitionBy("id").orderBy("_mi").rangeBetween(-1, -1)
+        d = panel.withColumn("_mi", month_index("eom"))
+        d = d.withColumn("me_lag1", F.first("me").over(w)).withColumn("dolvol_lag1", F.first("dolvol").over(w))
+        gap_ok = F.col("ret_lag_dif") == 1
+    else:
+        w = Window.partitionBy("id").orderBy("date")
+        recent = F.datediff("date", F.lag("date").over(w)) <= max_gap_days
+        d = (panel.withColumn("me_lag1", F.when(recent, F.lag("me").over(w)))
+             .withColumn("dolvol_lag1", F.when(recent, F.lag("dolvol").over(w))))
+        gap_ok = F.col("ret_lag_dif") <= max_gap_days
+    cut = F.broadcast(cutoffs.select(p, *[f"{c}_{x}" for c in WORLD_CUTOFF_COLUMNS for x in ("0_1", "99_9")]))
+    d = d.join(cut, p, "left")
+    clipped = {}
+    for c in WORLD_CUTOFF_COLUMNS:
+        lo, hi, x = F.col(f"{c}_0_1"), F.col(f"{c}_99_9"), F.col(c)
+        v = F.when(lo.isNotNull() & (x < lo), lo).when(hi.isNotNull() & (x > hi), hi).otherwise(x)
+        clipped[c] = F.when(F.col("source_crsp") == 1, x).otherwise(v)
+    d = d.withColumns(clipped)
+    d = main_universe(d).filter(F.col("me_lag1").isNotNull() & F.col("ret_local").isNotNull() & gap_ok)
+    wsum = F.sum("me_lag1")
+
+    def vw(c):
+        return safe_div(F.sum(F.col("me_lag1") * F.col(c)), wsum)
+    g = d.groupBy("excntry", p).agg(
+        F.count(F.lit(1)).alias("stocks"), wsum.alias("me_lag1"), F.sum("dolvol_lag1").alias("dolvol_lag1"),
+        vw("ret_local").alias("mkt_vw_lcl"), F.avg("ret_local").alias("mkt_ew_lcl"),
+        vw("ret").alias("mkt_vw"), F.avg("ret").alias("mkt_ew"),
+        vw("ret_exc").alias("mkt_vw_exc"), F.avg("ret_exc").alias("mkt_ew_exc"))
+    if freq == "d":
+        wm = Window.partitionBy("excntry", F.last_day("date"))
+        g = (g.withColumn("_peak", F.max("stocks").over(wm))
+             .filter(F.col("stocks") >= F.lit(thin_share) * F.col("_peak")).drop("_peak"))
+    return g
+
+
+def run_return_cutoffs_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily extreme-return percentiles over the world daily panel."""
+    from .world import stored_world_daily
+    return world_return_cutoffs(stored_world_daily(spark, base), "d")
+
+
+def stored_world_market_returns(spark: SparkSession, base: str, freq: str) -> DataFrame:
+    from .world import stored_world_daily, stored_world_monthly
+    panel = stored_world_monthly(spark, base) if freq == "m" else stored_world_daily(spark, base)
+    return stored(spark, f"market_returns_{freq}", base,
+                  lambda: world_market_returns(panel, world_return_cutoffs(panel, freq), freq))
+
+
+def run_market_returns_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly market returns of every country from the world panel."""
+    return stored_world_market_returns(spark, base, "m")
+
+
+def run_market_returns_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily market returns of every country from the world daily panel."""
+    return stored_world_market_returns(spark, base, "d")

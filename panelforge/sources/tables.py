@@ -7,12 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from .schemas import SCHEMAS
 
 
+_SCANS: dict[tuple, DataFrame] = {}
+
+
 def read_source(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Scan `<base>/<name>.<fmt>` with the table's declared schema."""
+    """Scan `<base>/<name>.<fmt>` with the table's declared schema.
+
+    The scan is defined once per session and path (a lazy plan, no data is held), so
+    jobs that use a table several times do not list its files again.
+    """
+    key = (id(spark), base.rstrip("/"), name, fmt)
+    if key in _SCANS:
+        return _SCANS[key]
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     if fmt == "csv":
-        return reader.option("header", "true").csv(f"{base}/{name}.csv")
-    return reader.format(fmt).load(f"{base}/{name}.{fmt}")
+        df = reader.option("header", "true").csv(f"{base}/{name}.csv")
+    else:
+        df = reader.format(fmt).load(f"{base}/{name}.{fmt}")
+    _SCANS[key] = df
+    return df
 
 
 # Columns on which two rows of a table are exact copies when they agree (a delivery
@@ -56,5 +69,8 @@ class Sources:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_distinct(self.spark, self.base, name)
+            key = (id(self.spark), self.base, name, "distinct")
+            if key not in _SCANS:
+                _SCANS[key] = read_distinct(self.spark, self.base, name)
+            return _SCANS[key]
         raise AttributeError(name)
