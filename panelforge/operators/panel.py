@@ -91,3 +91,9 @@ class MonthLag:
     def frame(self, lo: int, hi: int):
         """Window over months (current - lo) .. (current - hi), lo >= hi."""
         return self.w.rangeBetween(-lo, -hi)
+
+
+def require_min_obs(df: DataFrame, by: list[str], col: str, n: int) -> DataFrame:
+    """Keep every row of the groups that have at least n non-NULL values of `col`."""
+    counts = df.groupBy(*by).agg(F.count(col).alias("_cnt")).filter(F.col("_cnt") >= n).drop("_cnt")
+    return df.join(counts, by, "left_semi")

@@ -113,10 +113,9 @@ def winsorize(df: DataFrame, by: list[str], cols: list[str], lo: float = 0.001,
     The bounds are one small row per group (see exact_percentiles), joined back on the
     group key. NULL values and NULL bounds pass through unchanged.
     """
-    j = df
-    for c in cols:
-        bounds = exact_percentiles(df, by, c, [lo, hi], [f"_lo_{c}", f"_hi_{c}"], count_as=None)
-        j = j.join(bounds, by, "left")
+    bounds = exact_percentiles_many(df, by, cols, [lo, hi], ["lo", "hi"])
+    bounds = bounds.select(*by, *[F.col(f"{c}_{s}").alias(f"_{s}_{c}") for c in cols for s in ("lo", "hi")])
+    j = df.join(bounds, by, "left")
     out = []
     for c in cols:
         x, l, h = F.col(c), F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
@@ -247,3 +246,23 @@ def exact_percentiles(df: DataFrame, by: list[str], col: str, ps: list[float], n
     if count_as:
         return wide.select(*by, F.col("_n").alias(count_as), *out)
     return wide.select(*by, *out)
+
+
+def exact_percentiles_many(df: DataFrame, by: list[str], cols: list[str], ps: list[float],
+                           suffixes: list[str], count_of: str | None = None, count_as: str = "n",
+                           counts: bool = False) -> DataFrame:
+    """exact_percentiles for several columns in one pass: the columns are stacked into
+    (group, column name, value) rows, ranked together, and spread back to `<col>_<suffix>`.
+    With `count_of`, the number of non-NULL values of that column is returned as `count_as`;
+    with `counts`, every column's count is returned as `<col>_n`."""
+    long = df.select(*by, F.explode(F.array(*[F.struct(F.lit(c).alias("_var"), F.col(c).cast("double").alias("_v"))
+                                              for c in cols])).alias("_s")).select(*by, "_s._var", "_s._v")
+    names = [f"_p{i}" for i in range(len(ps))]
+    pct = exact_percentiles(long, by + ["_var"], "_v", ps, names, count_as="_n")
+    aggs = [F.first(F.when(F.col("_var") == c, F.col(nm)), ignorenulls=True).alias(f"{c}_{sfx}")
+            for c in cols for nm, sfx in zip(names, suffixes)]
+    if count_of:
+        aggs.append(F.first(F.when(F.col("_var") == count_of, F.col("_n")), ignorenulls=True).alias(count_as))
+    if counts:
+        aggs += [F.first(F.when(F.col("_var") == c, F.col("_n")), ignorenulls=True).alias(f"{c}_n") for c in cols]
+    return pct.groupBy(*by).agg(*aggs)

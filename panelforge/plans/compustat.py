@@ -221,9 +221,23 @@ def comp_security_monthly(daily: DataFrame, rets: DataFrame) -> DataFrame:
     return m.join(rl, ["gvkey", "iid", "eom"], "left")
 
 
+# Security-months with known bad global returns: (gvkey, iid, month end).
+BAD_RETURN_MONTHS = [("002137", "01C", "1983-12-31"), ("002137", "01C", "1984-01-31"), ("013633", "01W", "1995-02-28")]
+
+
+def apply_corrections(df: DataFrame, bad=BAD_RETURN_MONTHS, cols=("ret", "ret_local", "ret_exc")) -> DataFrame:
+    """NULL the returns of known bad security-months (a fixed list, broadcast)."""
+    spark = df.sparkSession
+    b = spark.createDataFrame([(g, i, d) for g, i, d in bad], "gvkey string, iid string, d string") \
+        .select("gvkey", "iid", F.col("d").cast("date").alias("eom"), F.lit(True).alias("_bad"))
+    j = df.join(F.broadcast(b), ["gvkey", "iid", "eom"], "left")
+    bad_row = F.coalesce(F.col("_bad"), F.lit(False))
+    return j.withColumns({c: F.when(~bad_row, F.col(c)) for c in cols if c in df.columns}).drop("_bad")
+
+
 def run_comp_security_monthly(spark: SparkSession, base: str) -> DataFrame:
     src = Sources(spark, base)
     daily = stored_comp_daily(spark, base)
     m = comp_security_monthly(daily, stored_index_returns(spark, base))
     m = excess_returns(m.withColumn("date", F.col("eom")), src.rate_months, 1.0).drop("date")
-    return stored(spark, "comp_security_monthly", base, lambda: m)
+    return stored(spark, "comp_security_monthly", base, lambda: apply_corrections(m))

@@ -59,6 +59,11 @@ def avg2(c) -> Column:
 
 # ---------------------------------------------------------------- helper items
 
+# Items that cannot be negative; a negative value is a data error and becomes NULL.
+NON_NEGATIVE_ITEMS = ["sale", "revt", "dv", "che"]
+NON_NEGATIVE_HELPERS = ["be_x", "bev_x"]
+
+
 def helper_items(df: DataFrame) -> DataFrame:
     """The fallback items (`*_x`) built from raw statement items, NULL on padded months."""
     col = F.col
@@ -136,10 +141,10 @@ def helper_items(df: DataFrame) -> DataFrame:
     }
     l9 = {"fcf_x": col("ocf_x") - col("capx")}
     have = col("data_available") == 1
-    out = df
+    out = df.withColumns({c: F.when(col(c) >= 0, col(c)) for c in NON_NEGATIVE_ITEMS})
     for layer in (l1, l2, l3, l4, l5, l6, l7, l8, l9):
         out = out.withColumns({k: F.when(have, v) for k, v in layer.items()})
-    return out
+    return out.withColumns({c: F.when(col(c) >= 0, col(c)) for c in NON_NEGATIVE_HELPERS})
 
 
 # Tokens of ratio names that map to a raw item instead of a helper.
@@ -363,6 +368,7 @@ def characteristics(grid: DataFrame) -> DataFrame:
     h = h.withColumns(ratio_columns())
     h = h.withColumns(lag_columns())
     h = h.withColumns(score_columns())
+    h = h.withColumns(valuation_levels())
     return h.filter(F.col("data_available") == 1)
 
 
@@ -497,6 +503,19 @@ def combine_annual_quarterly(ann: DataFrame, qtr: DataFrame, cols: list[str]) ->
     return j.withColumns(out).drop("_qd", *[f"_q_{c}" for c in cols])
 
 
+# Levels over market equity (name -> token) and over enterprise value; enterprise value
+# is company market equity plus net debt.
+ME_RATIO_TOKENS = ("be at cash gp ebitda ebit ope ni nix sale ocf fcf cop rd div eqbb eqis eqpo eqnpo eqnetis debt "
+                   "netdebt").split()
+MEV_RATIO_TOKENS = ("debt pstk debtlt debtst dltnetis dstnetis dbnetis netis at be bev ppen cash gp ebitda ebit cop "
+                    "sale ocf fcf fincf").split()
+
+
+def valuation_levels() -> dict[str, Column]:
+    """Point-in-time levels the valuation ratios divide by market equity, as `lvl_<token>`."""
+    return {f"lvl_{t}": token(t) for t in sorted(set(ME_RATIO_TOKENS) | set(MEV_RATIO_TOKENS))}
+
+
 def characteristic_names(df: DataFrame) -> list[str]:
     raw = set(ANNUAL_GRID_ITEMS) | {"ni_qtr", "sale_qtr", "ocf_qtr", "sich", "naicsh", "csho", "ajex", "indfmt",
                                     "popsrc"}
@@ -504,7 +523,12 @@ def characteristic_names(df: DataFrame) -> list[str]:
 
 
 def accounting_characteristics(spark: SparkSession, base: str) -> DataFrame:
-    """Annual and quarterly characteristics, point in time and combined per month."""
+    """Annual and quarterly characteristics, point in time and combined per month, written
+    once per session and source."""
+    return stored(spark, "accounting_characteristics", base, lambda: _combined_characteristics(spark, base))
+
+
+def _point_in_time_characteristics(spark: SparkSession, base: str) -> DataFrame:
     ann = annual_characteristics(spark, base)
     qtr = quarterly_characteristics(spark, base)
     cols = characteristic_names(ann)
@@ -520,6 +544,10 @@ def run_accounting_characteristics(spark: SparkSession, base: str) -> DataFrame:
     return accounting_characteristics(spark, base)
 
 
+def _combined_characteristics(spark: SparkSession, base: str) -> DataFrame:
+    return _point_in_time_characteristics(spark, base)
+
+
 def run_combine_annual_quarterly(spark: SparkSession, base: str) -> DataFrame:
     """The combined point-in-time panel of the characteristics both statement types carry."""
     ann = annual_characteristics(spark, base)

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from ..functions.dates import month_index
 from ..operators.panel import MonthLag
-from ..operators.stats import adjusted_skewness, exact_percentiles, group_percentiles, safe_div, z_rank
+from ..operators.stats import adjusted_skewness, exact_percentiles_many, group_percentiles, safe_div, z_rank
 from ..session import stored
 from ..sources.tables import Sources
 from .crsp import crsp_monthly_returns, stored_crsp_daily, stored_crsp_monthly
@@ -83,12 +83,10 @@ RETURN_CUTOFF_SUFFIXES = ["0_1", "1", "99", "99_9"]
 def return_cutoffs(csm: DataFrame) -> DataFrame:
     """Exact 0.1, 1, 99, 99.9 percentiles of ret and ret_exc per month for common main-exchange stocks."""
     s = csm.filter(F.col("shrcd").between(10, 12) & (F.col("exch_main") == 1) & F.col("ret_exc").isNotNull())
-    r = exact_percentiles(s, ["eom"], "ret", RETURN_CUTOFF_POINTS,
-                          [f"ret_{x}" for x in RETURN_CUTOFF_SUFFIXES], count_as=None)
-    e = exact_percentiles(s, ["eom"], "ret_exc", RETURN_CUTOFF_POINTS,
-                          [f"ret_exc_{x}" for x in RETURN_CUTOFF_SUFFIXES], count_as="n")
-    return e.join(r, "eom", "left").select("eom", "n", *[f"ret_{x}" for x in RETURN_CUTOFF_SUFFIXES],
-                                           *[f"ret_exc_{x}" for x in RETURN_CUTOFF_SUFFIXES])
+    out = exact_percentiles_many(s, ["eom"], ["ret", "ret_exc"], RETURN_CUTOFF_POINTS, RETURN_CUTOFF_SUFFIXES,
+                                 count_of="ret_exc")
+    return out.select("eom", "n", *[f"ret_{x}" for x in RETURN_CUTOFF_SUFFIXES],
+                      *[f"ret_exc_{x}" for x in RETURN_CUTOFF_SUFFIXES])
 
 
 def run_us_market_returns_monthly(spark: SparkSession, base: str) -> DataFrame:
@@ -164,12 +162,9 @@ def world_return_cutoffs(panel: DataFrame, freq: str = "m") -> DataFrame:
     from .world import main_universe
     p = _period(freq)
     s = main_universe(panel).filter(F.col("ret_exc").isNotNull() & ~F.col("excntry").isin(CUTOFF_EXCLUDED_COUNTRIES))
-    out = None
-    for c in WORLD_CUTOFF_COLUMNS:
-        e = exact_percentiles(s, [p], c, RETURN_CUTOFF_POINTS, [f"{c}_{x}" for x in RETURN_CUTOFF_SUFFIXES],
-                              count_as="n" if c == "ret_exc" else None)
-        out = e if out is None else out.join(e, p, "full")
-    return out
+    out = exact_percentiles_many(s, [p], WORLD_CUTOFF_COLUMNS, RETURN_CUTOFF_POINTS, RETURN_CUTOFF_SUFFIXES,
+                                 count_of="ret_exc")
+    return out.select(p, "n", *[f"{c}_{x}" for c in WORLD_CUTOFF_COLUMNS for x in RETURN_CUTOFF_SUFFIXES])
 
 
 def world_market_returns(panel: DataFrame, cutoffs: DataFrame, freq: str = "m", max_gap_days: int = 14,

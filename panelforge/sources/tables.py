@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .schemas import SCHEMAS
 
@@ -74,3 +75,32 @@ class Sources:
                 _SCANS[key] = read_distinct(self.spark, self.base, name)
             return _SCANS[key]
         raise AttributeError(name)
+
+
+def normalize_types(df: DataFrame) -> DataFrame:
+    """One type per identifier and date column, for inputs not read with a declared schema.
+
+    gvkey becomes a 6-character zero-padded string, permno and permco long integers, and
+    every column whose name ends in `date` (or `dt`) a date.
+    """
+    cols = {}
+    for c, t in df.dtypes:
+        if c == "gvkey":
+            cols[c] = F.lpad(F.col(c).cast("long").cast("string"), 6, "0")
+        elif c in ("permno", "permco", "lpermno"):
+            cols[c] = F.col(c).cast("long")
+        elif (c.endswith("date") or c.endswith("dt")) and t != "date":
+            cols[c] = F.to_date(F.col(c))
+    return df.withColumns(cols) if cols else df
+
+
+def write_panel(df: DataFrame, path: str, keys: list[str], date: str, mode: str = "overwrite") -> None:
+    """Store a panel as Parquet partitioned by year and ordered by its keys within files.
+
+    A range repartition on (year, keys) spreads even a very large year over several
+    tasks and files; the sort within partitions gives tight Parquet min/max statistics
+    for key and date filters.
+    """
+    out = df.withColumn("year", F.year(date))
+    (out.repartitionByRange("year", *keys).sortWithinPartitions("year", *keys, date)
+     .write.mode(mode).partitionBy("year").parquet(path))

@@ -137,3 +137,22 @@ def test_exact_percentiles_match_numpy_with_and_without_sketch_bracket(spark):
             want = np.percentile(xs, [p * 100 for p in ps])
             assert [got[g].a, got[g].b, got[g].c, got[g].d] == pytest.approx(list(want), abs=1e-12)
             assert got[g].n == len(xs)
+
+
+def test_normalize_types_write_panel_and_min_obs(spark):
+    import tempfile
+    from panelforge.operators.panel import require_min_obs
+    from panelforge.sources.tables import normalize_types, write_panel
+    raw = spark.createDataFrame([(1004, 10001.0, "2020-01-31", 1.0), (1004, 10001.0, "2021-02-28", None),
+                                 (22, 10002.0, "2021-03-31", 2.0)],
+                                "gvkey long, permno double, datadate string, x double")
+    n = normalize_types(raw)
+    assert dict(n.dtypes) == {"gvkey": "string", "permno": "bigint", "datadate": "date", "x": "double"}
+    assert sorted(r.gvkey for r in n.collect()) == ["000022", "001004", "001004"]
+    path = tempfile.mkdtemp(prefix="panel-") + "/out"
+    write_panel(n, path, ["gvkey"], "datadate")
+    back = spark.read.parquet(path)
+    assert back.count() == 3 and sorted(r.year for r in back.select("year").distinct().collect()) == [2020, 2021]
+    kept = require_min_obs(n, ["gvkey"], "x", 1).collect()
+    assert len(kept) == 3
+    assert require_min_obs(n, ["gvkey"], "x", 2).count() == 0
