@@ -25,10 +25,21 @@ from .accounting import point_in_time, stored_standardized_annual, stored_standa
 KEYS = ["gvkey"]
 
 
+_FRAMES: dict[tuple, object] = {}
+
+
 def _firm_window():
     return Window.partitionBy(*KEYS).orderBy("mi")
 
 
+def _frame(k: int):
+    """The one-month frame k months back, built once per session (window specs are JVM objects)."""
+    key = (id(SparkSession.getActiveSession()), k)
+    if key not in _FRAMES:
+        _FRAMES[key] = _firm_window().rangeBetween(-k, -k)
+    return _FRAMES[key]
+
+
 def z(c) -> Column:
     """A missing value counts as zero."""
     return F.coalesce(_c(c), F.lit(0.0))
@@ -45,8 +56,16 @@ def nsum(*cols) -> Column:
 
 
 def lag(c, k: int = 12) -> Column:
-    """The same firm's value exactly k months earlier on the grid."""
-    return F.first(_c(c)).over(_firm_window().rangeBetween(-k, -k))
+    """The same firm's value exactly k months earlier on the grid.
+
+    A column name or SQL expression (str) becomes one SQL window expression, which costs
+    one call to build instead of several; a Column goes through the DataFrame API.
+    """
+    if isinstance(c, str):
+        expr = f"`{c}`" if c.isidentifier() else c
+        return F.expr(f"first({expr}) OVER (PARTITION BY {', '.join(KEYS)} ORDER BY mi "
+                      f"RANGE BETWEEN {k} PRECEDING AND {k} PRECEDING)")
+    return F.first(c).over(_frame(k))
 
 
 def delta(c, k: int = 12) -> Column:
@@ -160,15 +179,22 @@ HELPERS = ["sale", "gp", "opex", "ebitda", "ebit", "op", "ope", "pi", "xido", "n
            "aliq", "oacc", "tacc", "ocf", "fcf", "cop"]
 
 
+def token_sql(t: str) -> str:
+    """The column (or SQL expression) a ratio-name token stands for."""
+    if t == "nri":
+        return "(spi + xido_x)"
+    if t in TOKEN_ITEMS:
+        return TOKEN_ITEMS[t]
+    if t in HELPERS:
+        return t + "_x"
+    return t
+
+
 def token(t: str) -> Column:
     """The column a ratio-name token stands for."""
     if t == "nri":
         return F.col("spi") + F.col("xido_x")
-    if t in TOKEN_ITEMS:
-        return F.col(TOKEN_ITEMS[t])
-    if t in HELPERS:
-        return F.col(t + "_x")
-    return F.col(t)
+    return F.col(token_sql(t))
 
 
 # Ratios a_b = a / b, grouped as in the characteristic list.
@@ -222,15 +248,15 @@ def lag_columns() -> dict[str, Column]:
     """Characteristics that compare with the same firm a year or more earlier."""
     cols = {}
     for s in GROWTH_STEMS:
-        x = token(s)
-        cols[f"{s}_gr1"] = pos_div(x, lag(x, 12)) - 1
-        cols[f"{s}_gr3"] = pos_div(x, lag(x, 36)) - 1
+        x, xs = token(s), token_sql(s)
+        cols[f"{s}_gr1"] = pos_div(x, lag(xs, 12)) - 1
+        cols[f"{s}_gr3"] = pos_div(x, lag(xs, 36)) - 1
     cols["capx_gr2"] = pos_div("capx", lag("capx", 24)) - 1
     cols["inv_gr1"] = pos_div("invt", lag("invt", 12)) - 1
     for s in GROWTH_TO_ASSETS:
-        x = token(s)
-        cols[f"{s}_gr1a"] = pos_div(x - lag(x, 12), "at_x")
-        cols[f"{s}_gr3a"] = pos_div(x - lag(x, 36), "at_x")
+        x, xs = token(s), token_sql(s)
+        cols[f"{s}_gr1a"] = pos_div(x - lag(xs, 12), "at_x")
+        cols[f"{s}_gr3a"] = pos_div(x - lag(xs, 36), "at_x")
     at_l1, be_l1 = lag("at_x"), lag("be_x")
     cols["noa_at"] = pos_div("noa_x", at_l1)
     cols["op_atl1"] = pos_div("op_x", at_l1)
@@ -494,13 +520,13 @@ def combine_annual_quarterly(ann: DataFrame, qtr: DataFrame, cols: list[str]) ->
     statement's `datadate`; annual rows drive the join.
     """
     a = ann.select("gvkey", "public_date", "datadate", *cols)
-    q = qtr.select("gvkey", "public_date", F.col("datadate").alias("_qd"),
-                   *[F.col(c).alias(f"_q_{c}") for c in cols if c in qtr.columns])
+    shared = [c for c in cols if c in qtr.columns]
+    # One SQL expression per column keeps plan construction to one call per column.
+    q = qtr.selectExpr("gvkey", "public_date", "datadate AS _qd", *[f"`{c}` AS `_q_{c}`" for c in shared])
     j = a.join(q, ["gvkey", "public_date"], "left")
-    newer = F.col("_qd") > F.col("datadate")
-    out = {c: F.when(F.col(c).isNull() | (F.col(f"_q_{c}").isNotNull() & newer), F.col(f"_q_{c}"))
-           .otherwise(F.col(c)) for c in cols if f"_q_{c}" in j.columns}
-    return j.withColumns(out).drop("_qd", *[f"_q_{c}" for c in cols])
+    pick = [f"CASE WHEN `{c}` IS NULL OR (`_q_{c}` IS NOT NULL AND _qd > datadate) THEN `_q_{c}` ELSE `{c}` END "
+            f"AS `{c}`" if c in shared else f"`{c}`" for c in cols]
+    return j.selectExpr("gvkey", "public_date", "datadate", *pick)
 
 
 # Levels over market equity (name -> token) and over enterprise value; enterprise value
