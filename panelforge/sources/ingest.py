@@ -49,7 +49,7 @@ class MergeTable:
         return set() if log is None else {r[0] for r in log.select("delivery").distinct().collect()}
 
     def apply(self, delivery: DataFrame, delivery_id: str) -> None:
-        """Upsert one delivery; rows of one key within a delivery are copies by contract."""
+        """Upsert one delivery; rows of one key within a delivery are copies (a delivery guarantee)."""
         rows = delivery.dropDuplicates(self.keys).withColumn("delivery", F.lit(str(delivery_id)))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("delivery").parquet(f"{self.root}/data"))
