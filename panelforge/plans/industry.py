@@ -28,11 +28,20 @@ def crsp_industry_history(names: DataFrame) -> DataFrame:
                         F.expr("try_cast(naics as int)").alias("naics")).distinct()
 
 
+_LOOKUPS: dict[tuple, DataFrame] = {}
+
+
 def sic_lookup(spark: SparkSession, ranges: dict[int, str], name: str) -> DataFrame:
-    """SIC code -> group, first listed match winning; one row per SIC code."""
-    r = spark.createDataFrame(range_rows(ranges), "grp int, ord int, lo int, hi int")
-    codes = r.select("grp", "ord", F.explode(F.sequence("lo", "hi")).alias("sic"))
-    return codes.groupBy("sic").agg(F.min_by("grp", "ord").alias(name))
+    """SIC code -> group, first listed match winning; one row per SIC code (at most 10,000).
+
+    The plan is defined once per session and scheme.
+    """
+    key = (id(spark), name)
+    if key not in _LOOKUPS:
+        r = spark.createDataFrame(range_rows(ranges), "grp int, ord int, lo int, hi int")
+        codes = r.select("grp", "ord", F.explode(F.sequence("lo", "hi")).alias("sic"))
+        _LOOKUPS[key] = codes.groupBy("sic").agg(F.min_by("grp", "ord").alias(name))
+    return _LOOKUPS[key]
 
 
 def attach_ff(df: DataFrame, spark: SparkSession, scheme: str = "ff49", sic: str = "sic") -> DataFrame:

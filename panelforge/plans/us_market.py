@@ -97,13 +97,18 @@ def run_us_market_returns_daily(spark: SparkSession, base: str) -> DataFrame:
     return market_returns_daily(stored_crsp_daily(spark, base))
 
 
+def stored_nyse_cutoffs(spark: SparkSession, base: str) -> DataFrame:
+    """NYSE size cutoffs, written once per session and source (one row per month)."""
+    return stored(spark, "nyse_size_cutoffs", base, lambda: nyse_size_cutoffs(stored_crsp_monthly(spark, base)))
+
+
 def run_nyse_size_cutoffs(spark: SparkSession, base: str) -> DataFrame:
-    return nyse_size_cutoffs(stored_crsp_monthly(spark, base))
+    return stored_nyse_cutoffs(spark, base)
 
 
 def run_size_groups(spark: SparkSession, base: str) -> DataFrame:
     csm = stored_crsp_monthly(spark, base)
-    return size_groups(csm, nyse_size_cutoffs(csm)).select("permno", "eom", "size_grp")
+    return size_groups(csm, stored_nyse_cutoffs(spark, base)).select("permno", "eom", "size_grp")
 
 
 def run_return_cutoffs_monthly(spark: SparkSession, base: str) -> DataFrame:

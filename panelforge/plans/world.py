@@ -20,7 +20,7 @@ from ..sources.tables import Sources
 from .compustat import run_comp_security_monthly, stored_comp_daily
 from .crsp import stored_crsp_daily, stored_crsp_monthly
 from .industry import attach_ff, comp_industry_timeline, comp_sic_history, crsp_industry_history, gics_history
-from .us_market import nyse_size_cutoffs, size_groups
+from .us_market import size_groups, stored_nyse_cutoffs
 
 MONTHLY_PANEL = ["id", "source_crsp", "permno", "permco", "gvkey", "iid", "excntry", "eom", "date", "curcd", "fx",
                  "exch_main", "common", "primary_sec", "bidask", "crsp_shrcd", "crsp_exchcd", "comp_tpci",
@@ -100,7 +100,7 @@ def world_monthly(spark: SparkSession, base: str) -> DataFrame:
     panel = main_observation(panel)
     panel = lead_return(panel)
     panel = attach_industry(spark, base, panel)
-    cut = nyse_size_cutoffs(stored_crsp_monthly(spark, base))
+    cut = stored_nyse_cutoffs(spark, base)
     return size_groups(panel, cut).drop("nyse_p1", "nyse_p20", "nyse_p50", "nyse_p80")
 
 
