@@ -133,10 +133,10 @@ def run_daily_capm_beta_21d(spark, base):
     return capm_21d(daily_base(spark, base), market_excess_daily(spark, base))
 
 
-def high_low_spread(d: DataFrame, min_pairs: int = 10) -> DataFrame:
+def high_low_spread(d: DataFrame, min_pairs: int = 10, key: str = "permno") -> DataFrame:
     """Corwin-Schultz spread and high-low volatility per month, from consecutive valid days."""
     v = d.filter((F.col("prc_low") > 0) & (F.col("prc_high") > F.col("prc_low")) & F.col("ret").isNotNull())
-    w = Window.partitionBy("permno").orderBy("date")
+    w = Window.partitionBy(key).orderBy("date")
     v = (v.withColumn("_c0", F.lag("prc").over(w)).withColumn("_h0", F.lag("prc_high").over(w))
          .withColumn("_l0", F.lag("prc_low").over(w)).filter(F.col("_c0").isNotNull()))
     h, lo, c = F.col("prc_high"), F.col("prc_low"), F.col("_c0")
@@ -154,11 +154,48 @@ def high_low_spread(d: DataFrame, min_pairs: int = 10) -> DataFrame:
     spread = F.greatest(F.lit(0.0), 2 * (F.exp(alpha) - 1) / (1 + F.exp(alpha)))
     sigma = F.greatest(F.lit(0.0), (F.sqrt(F.col("_b") / 2) - F.sqrt("_b")) / (k2 * k)
                        + F.sqrt(F.col("_g") / (k2 * k2 * k)))
-    g = v.groupBy("permno", "eom").agg(F.count(F.lit(1)).alias("_n"), F.avg(spread).alias("bidaskhl_21d"),
-                                       F.avg(sigma).alias("rvolhl_21d"))
+    g = v.groupBy(key, "eom").agg(F.count(F.lit(1)).alias("_n"), F.avg(spread).alias("bidaskhl_21d"),
+                                  F.avg(sigma).alias("rvolhl_21d"))
     return g.filter(F.col("_n") > min_pairs).drop("_n")
 
 
+MAX_HIGH_LOW_RATIO = 8.0
+
+
+def clean_high_low(d: DataFrame, key: str = "id", max_ratio: float = MAX_HIGH_LOW_RATIO) -> DataFrame:
+    """Split-adjusted daily ranges fit for the high-low estimators.
+
+    Prices are divided by the split factor. A day's range is void on quote-only days, flat
+    or non-positive ranges and zero-volume days; a void day reuses the security's last good
+    range, shifted by the least amount that puts the close inside it. A range whose high is
+    more than `max_ratio` times its low is void. The carried range comes from a running
+    window per security (its own history only).
+    """
+    adj = F.col("adjfct")
+    p = d.withColumns({"prc": F.col("prc") / adj, "_h": F.col("prc_high") / adj, "_l": F.col("prc_low") / adj})
+    good = ((F.coalesce(F.col("bidask"), F.lit(0)) == 0) & (F.col("_l") > 0) & (F.col("_h") > F.col("_l"))
+            & (F.coalesce(F.col("tvol"), F.lit(1.0)) != 0))
+    p = p.withColumn("_good", F.when(good, F.struct(F.col("_h").alias("h"), F.col("_l").alias("l"))))
+    w = Window.partitionBy(key).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.last("_good", ignorenulls=True).over(w)
+    p = p.withColumn("_carry", F.when(F.col("_good").isNull(), last))
+    c, ch, cl = F.col("prc"), F.col("_carry.h"), F.col("_carry.l")
+    shift = F.when(c > ch, c - ch).when(c < cl, c - cl).otherwise(F.lit(0.0))
+    h = F.coalesce(F.col("_good.h"), ch + shift)
+    lo = F.coalesce(F.col("_good.l"), cl + shift)
+    ok = (lo > 0) & (h / lo <= max_ratio)
+    return p.withColumns({"prc_high": F.when(ok, h), "prc_low": F.when(ok, lo)}).drop("_h", "_l", "_good", "_carry")
+
+
+def run_high_low_spread_world_21d(spark: SparkSession, base: str) -> DataFrame:
+    """Corwin-Schultz spread and high-low volatility of every security in the world daily panel,
+    on cleaned ranges."""
+    from .world import stored_world_daily
+    d = stored_world_daily(spark, base).select("id", "date", "eom", "prc", "prc_high", "prc_low", "adjfct",
+                                               "bidask", "tvol", "ret")
+    return high_low_spread(clean_high_low(d), key="id")
+
+
 def run_high_low_spread_21d(spark, base):
     return high_low_spread(stored_crsp_daily(spark, base))
 

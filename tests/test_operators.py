@@ -156,3 +156,26 @@ def test_normalize_types_write_panel_and_min_obs(spark):
     kept = require_min_obs(n, ["gvkey"], "x", 1).collect()
     assert len(kept) == 3
     assert require_min_obs(n, ["gvkey"], "x", 2).count() == 0
+
+
+def test_clean_high_low_voids_carries_and_shifts(spark):
+    from panelforge.plans.daily import clean_high_low
+    rows = [  # id, day, close, high, low, split factor, quote-only, volume
+        (1, D(2020, 1, 2), 10.0, 11.0, 9.0, 1.0, 0, 100.0),   # good range
+        (1, D(2020, 1, 3), 12.0, 12.0, 12.0, 1.0, 0, 100.0),  # flat: carry 9-11, shifted up by 1
+        (1, D(2020, 1, 6), 8.0, 9.0, 7.0, 1.0, 1, 100.0),     # quote-only: carry 9-11, shifted down by 1
+        (1, D(2020, 1, 7), 10.0, 11.0, 9.5, 1.0, 0, 0.0),     # zero volume: carry 9-11, no shift
+        (1, D(2020, 1, 8), 10.0, 90.0, 10.0, 1.0, 0, 10.0),   # high/low 9 > 8: void
+        (2, D(2020, 1, 2), 20.0, 44.0, 40.0, 2.0, 0, 5.0),    # split-adjusted by 2
+        (2, D(2020, 1, 3), 5.0, 5.0, 5.0, 1.0, 0, 5.0),       # carry 20-22, shifted down to 5-7 (close 5)
+    ]
+    df = spark.createDataFrame(rows, "id int, date date, prc double, prc_high double, prc_low double, "
+                                     "adjfct double, bidask int, tvol double")
+    got = {(r.id, r.date): (r.prc_high, r.prc_low) for r in clean_high_low(df).collect()}
+    assert got[(1, D(2020, 1, 2))] == (11.0, 9.0)
+    assert got[(1, D(2020, 1, 3))] == (12.0, 10.0)
+    assert got[(1, D(2020, 1, 6))] == (10.0, 8.0)
+    assert got[(1, D(2020, 1, 7))] == (11.0, 9.0)
+    assert got[(1, D(2020, 1, 8))] == (None, None)
+    assert got[(2, D(2020, 1, 2))] == (22.0, 20.0)
+    assert got[(2, D(2020, 1, 3))] == (7.0, 5.0)
