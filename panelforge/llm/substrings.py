@@ -26,7 +26,7 @@ _PLACE = np.uint64((1 << 31) - 1)
 
 
 def _pressed(x: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(x).tobytes())
+    return zstandard.ZstdCompressor(level=3).compress(np.ascontiguousarray(x).tobytes())
 
 
 def _opened(x: bytes, kind: type | str) -> np.ndarray:
@@ -110,10 +110,11 @@ def _shared_anchors(packs: DataFrame, length: int, shards: int) -> DataFrame:
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         parts = [np.frombuffer(k, np.uint32) for k in group["keys"]]
-        values, counts = np.unique(np.concatenate(parts), return_counts=True)
-        twice = values[counts > 1]
+        values = np.sort(np.concatenate(parts))
+        twice = np.unique(values[1:][values[1:] == values[:-1]])
+        last = max(0, len(twice) - 1)
         shard = np.uint64(group["shard"].iloc[0])
-        found = [np.unique(p[np.isin(p, twice)]) for p in parts]
+        found = [np.unique(p[twice[np.minimum(np.searchsorted(twice, p), last)] == p]) if len(twice) else p[:0] for p in parts]
         return pd.DataFrame({"pack": group["pack"], "shared": [((shard << np.uint64(32)) | f).tobytes() for f in found]})
 
     return packs.select("pack", "ends", "text").mapInPandas(offer, "shard long, pack long, keys binary") \

@@ -100,11 +100,11 @@ def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
         follow = np.zeros(len(rank), np.int64)
         follow[:-step] = rank[step:] + 1
         key = rank * (len(rank) + 1) + follow
-        by = np.argsort(key, kind="stable")
+        by = np.argsort(key)
         rank = np.empty_like(rank)
         rank[by] = np.cumsum(np.diff(key[by], prepend=key[by[0]]) != 0)
         step *= 2
-    return _induce(text, small, lms[np.argsort(rank, kind="stable")])
+    return _induce(text, small, lms[np.argsort(rank)])
 
 
 def _words(text: np.ndarray) -> np.ndarray:
