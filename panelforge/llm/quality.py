@@ -12,8 +12,9 @@ from __future__ import annotations
 import math
 import operator
 import re
+import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -53,7 +54,7 @@ class View:
     weights: dict[str, float] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, rows: list[set[str]], bad: np.ndarray, least_z: float = 8.0, least_docs: int = 10, least_ratio: float = 3.0) -> View:
+    def fit(cls, rows: list[Collection[str]], bad: np.ndarray, least_z: float = 8.0, least_docs: int = 10, least_ratio: float = 3.0) -> View:
         """Tokens count if their share of the bad documents is `least_ratio` times that of the good ones, and
         larger by `least_z` standard errors."""
         seen = (Counter(), Counter())
@@ -70,8 +71,8 @@ class View:
                 out[t] = math.log((b + 0.5) / (n1 + 1)) - math.log((a + 0.5) / (n0 + 1))
         return cls(out)
 
-    def score(self, tokens: set[str]) -> float:
-        return sum(self.weights[t] for t in tokens & self.weights.keys())
+    def score(self, tokens: Collection[str]) -> float:
+        return sum(self.weights[t] for t in self.weights.keys() & tokens)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 30, ridge: float = 1.0) -> np.ndarray:
@@ -103,7 +104,7 @@ def squashed(score: float) -> float:
 
 
 def co_train(rows: list[tuple], rounds: int = 3, sure: float = 0.02) -> QualityModel:
-    """Fit both views. rows: text tokens, metadata tokens, label (1 bad, 0 good, None unlabelled).
+    """Fit both views. rows: distinct text tokens, distinct metadata tokens, label (1 bad, 0 good, None unlabelled).
 
     In each round each view hands on the share `sure` of the unlabelled rows that it finds worst
     and as many of the best. Every fourth labelled row is held out for the calibration. Without
@@ -151,7 +152,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 10_000, unla
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sample = rows.mapInPandas(run, f"doc_id {id_type}, bad int, words string, meta array<string>").collect()
     sample.sort(key=lambda r: (r.doc_id, r.words))
-    return co_train([(set(r.words.split()), set(r.meta), r.bad) for r in sample])
+    shared = sys.intern  # most tokens stand in many documents; one copy of each keeps the sample small
+    return co_train([(tuple(map(shared, r.words.split())), tuple(map(shared, r.meta)), r.bad) for r in sample])
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
