@@ -130,7 +130,7 @@ def co_train(rows: list[tuple], rounds: int = 3, sure: float = 0.02) -> QualityM
     return QualityModel(*views, tuple(_logistic(x, np.array([r[2] for r in held])).tolist()))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 10_000, unlabelled: int = 5_000) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8_000, unlabelled: int = 3_000) -> QualityModel:
     """Train on about `labelled` labelled and `unlabelled` other documents, picked by a hash of the id.
 
     A document is good if its quality is 1 and it isn't toxic. Only token sets of the sample
@@ -151,7 +151,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 10_000, unla
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sample = rows.mapInPandas(run, f"doc_id {id_type}, bad int, words string, meta array<string>").collect()
-    sample.sort(key=lambda r: (r.doc_id, r.words))
+    sample.sort(key=lambda r: (r.doc_id is not None, r.doc_id or 0, r.words))
     shared = sys.intern  # most tokens stand in many documents; one copy of each keeps the sample small
     return co_train([(tuple(map(shared, r.words.split())), tuple(map(shared, r.meta)), r.bad) for r in sample])
 

@@ -53,14 +53,14 @@ class _Block:
     """A block of queries of one length, asked of batches of vectors."""
 
     def __init__(self, ids: list[int], vectors: list[list[int]], k: int):
-        self.ids, self.vectors, self.k = np.array(ids, np.int64), np.array(vectors, np.int64).reshape(len(ids), -1), k
+        self.ids, self.vectors, self.k = np.array(ids, np.int64), np.array(vectors, np.int64).reshape(len(ids), len(vectors[0])), k
         self.cuts = [self.vectors.shape[1] * g // GROUPS for g in range(GROUPS + 1)]
 
     def local_scores(self, batch: pd.DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
         """Ids, and for each group an array of queries by vectors; a query's own id scores lowest in the sum."""
         fit = batch[batch["v"].map(len) == self.vectors.shape[1]]
         ids = fit["id"].to_numpy(np.int64)
-        v = np.array(fit["v"].tolist(), np.int64).reshape(len(ids), -1)
+        v = np.array(fit["v"].tolist(), np.int64).reshape(len(ids), self.vectors.shape[1])
         return ids, [_products(self.vectors[:, a:b], v[:, a:b]) for a, b in zip(self.cuts, self.cuts[1:])]
 
     def leaders(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
