@@ -44,6 +44,15 @@ def resolve_overlaps(hist: DataFrame, keys: list[str], start: str, end: str,
                        F.when(F.col("_e") >= far, F.lit(None).cast("date")).otherwise(F.col("_e")).alias(end))
 
 
+def null_spread(df: DataFrame, keys: list[str], facts: bool = True) -> Column:
+    """A further join key: 0, but a number drawn from the row where one of the keys is NULL.
+
+    Such fact rows match nothing; without this they would all be sent to one task.
+    """
+    missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    return F.when(missing, F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20)) + 1 if facts else F.lit(-1)).otherwise(0).cast("long")
+
+
 def interval_join(facts: DataFrame, hist: DataFrame, on: list[tuple[str, str]], date: str,
                   start: str, end: str, keep: list[str], how: str = "left") -> DataFrame:
     """Attach the history row valid on `date`: start <= date <= end, NULL bounds open.
@@ -54,12 +63,15 @@ def interval_join(facts: DataFrame, hist: DataFrame, on: list[tuple[str, str]],
     """
     h = hist.select(*[F.col(hc).alias(f"_k{i}") for i, (_, hc) in enumerate(on)],
                     F.col(start).alias("_hs"), F.col(end).alias("_he"), *keep)
-    cond = [F.col(fc) == F.col(f"_k{i}") for i, (fc, _) in enumerate(on)]
+    h = h.withColumn("_hn", null_spread(h, [f"_k{i}" for i in range(len(on))], facts=False))
+    facts = facts.withColumn("_fn", null_spread(facts, [fc for fc, _ in on]))
+    cond = [F.col("_fn") == F.col("_hn")]
+    cond += [F.col(fc) == F.col(f"_k{i}") for i, (fc, _) in enumerate(on)]
     cond += [F.col(date) >= F.col("_hs"),
              F.col("_hs").isNotNull(),
              F.col("_he").isNull() | (F.col(date) <= F.col("_he"))]
     out = facts.join(h, reduce(lambda a, b: a & b, cond), how)
-    return out.drop(*[f"_k{i}" for i in range(len(on))], "_hs", "_he")
+    return out.drop(*[f"_k{i}" for i in range(len(on))], "_hs", "_he", "_hn", "_fn")
 
 
 def expand_validity(right: DataFrame, keys: list[str], date: str, horizon: Column,

@@ -214,7 +214,7 @@ def exact_percentiles(df: DataFrame, by: list[str], col: str, ps: list[float], n
         hi = F.col("_q")[qs.index(min(1.0, max(0.0, p + eps)))]
         bounds += [F.when(small, ninf).otherwise(lo).alias(f"_lo{i}"), F.when(small, pinf).otherwise(hi).alias(f"_hi{i}")]
     stats = stats.select(*by, "_n", *bounds)
-    j = d.join(stats, by)
+    j = d.join(F.broadcast(stats), by)  # one row per group: periods, countries or columns
     below = j.groupBy(*by).agg(*[F.sum((F.col("_x") < F.col(f"_lo{i}")).cast("long")).alias(f"_c{i}")
                                  for i in range(len(ps))])
     hits = F.array(*[F.when((F.col("_x") >= F.col(f"_lo{i}")) & (F.col("_x") <= F.col(f"_hi{i}")), F.lit(i))

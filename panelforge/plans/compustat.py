@@ -12,6 +12,7 @@ from ..functions.dates import month_end, month_index
 from ..functions.ids import comp_security_id
 from ..operators.joins import expand_validity
 from ..operators.panel import dedup_first
+from ..operators.stats import safe_div
 from ..session import stored
 from ..sources.tables import Sources
 from .crsp import dealer_volume, excess_returns
@@ -31,12 +32,12 @@ def index_returns(prices: DataFrame, fx: DataFrame) -> DataFrame:
     """Daily USD and local returns from the total-return index, and the gap to the previous price."""
     p = prices.filter(F.col("prccd").isNotNull() & F.col("curcdd").isNotNull()
                       & F.col("prcstd").isin(VALID_PRCSTD))
-    p = p.withColumn("ri_local", F.col("prccd") / F.coalesce("qunit", F.lit(1.0)) / F.col("ajexdi") * F.col("trfd"))
+    p = p.withColumn("ri_local", safe_div(safe_div("prccd", F.coalesce("qunit", F.lit(1.0))), "ajexdi") * F.col("trfd"))
     p = with_fx(p, fx, "curcdd", "datadate").withColumn("ri", F.col("ri_local") * F.col("fx"))
     w = Window.partitionBy("gvkey", "iid").orderBy("datadate")
-    ret = F.col("ri") / F.lag("ri").over(w) - 1
+    ret = safe_div("ri", F.lag("ri").over(w)) - 1
     ret_local = F.when(F.col("curcdd") != F.lag("curcdd").over(w), ret) \
-        .otherwise(F.col("ri_local") / F.lag("ri_local").over(w) - 1)
+        .otherwise(safe_div("ri_local", F.lag("ri_local").over(w)) - 1)
     return p.withColumns({"ret": ret, "ret_local": ret_local,
                           "ret_lag_dif": F.datediff("datadate", F.lag("datadate").over(w)).cast("int")})
 
@@ -54,6 +55,8 @@ def run_comp_index_returns(spark: SparkSession, base: str) -> DataFrame:
 def delisting_series(rets: DataFrame, securities: DataFrame) -> DataFrame:
     """End inactive issues' series at their last non-zero local return; compound -30% for failures.
 
+    `failed` marks the day that takes the loss.
+
     The last date is one aggregate per issue, joined back, rather than a window over
     the issue's whole history.
     """
@@ -66,7 +69,8 @@ def delisting_series(rets: DataFrame, securities: DataFrame) -> DataFrame:
     hit = inactive & (F.col("datadate") == F.col("_last")) & F.col("dlrsni").isin(FAILURE_REASONS)
     f = F.lit(1 + FAILURE_RETURN)
     return j.withColumns({"ret": F.when(hit, (1 + F.col("ret")) * f - 1).otherwise(F.col("ret")),
-                          "ret_local": F.when(hit, (1 + F.col("ret_local")) * f - 1).otherwise(F.col("ret_local"))}
+                          "ret_local": F.when(hit, (1 + F.col("ret_local")) * f - 1).otherwise(F.col("ret_local")),
+                          "failed": F.coalesce(hit, F.lit(False))}
                          ).drop("_last")
 
 
@@ -188,19 +192,20 @@ def run_comp_security_daily(spark: SparkSession, base: str) -> DataFrame:
 def comp_security_monthly(daily: DataFrame, rets: DataFrame) -> DataFrame:
     """Roll the daily file to months: the last valid close, split-adjusted month high and low
     restated at the last day's factor, summed volume and dividends, and monthly returns
-    compounded from the return index between month-end closes."""
+    compounded from the return index between month-end closes. `rets` is the delisting series:
+    the month in which an issue failed compounds that loss too."""
     d = daily.filter(F.col("prc").isNotNull() & F.col("curcd").isNotNull() & F.col("prcstd").isin(VALID_PRCSTD))
     last = F.max_by(F.struct("datadate", "prc", "prc_local", "me", "shares", "fx", "adjfct", "curcd",
                              "exch_main", "common", "primary_sec", "bidask", "exchg", "tpci", "excntry", "id"),
                     "datadate")
     agg = (daily.groupBy("gvkey", "iid", "eom").agg(
-        F.max(F.col("prc_high") / F.col("adjfct")).alias("_hi"),
-        F.min(F.col("prc_low") / F.col("adjfct")).alias("_lo"),
-        F.sum(F.col("tvol") / F.col("adjfct")).alias("_tv"),
+        F.max(safe_div("prc_high", "adjfct")).alias("_hi"),
+        F.min(safe_div("prc_low", "adjfct")).alias("_lo"),
+        F.sum(safe_div("tvol", "adjfct")).alias("_tv"),
         F.sum("dolvol").alias("dolvol"),
-        F.sum(F.col("div_tot") / F.col("adjfct")).alias("_dt"),
-        F.sum(F.col("div_cash") / F.col("adjfct")).alias("_dc"),
-        F.sum(F.col("div_spc") / F.col("adjfct")).alias("_ds")))
+        F.sum(safe_div("div_tot", "adjfct")).alias("_dt"),
+        F.sum(safe_div("div_cash", "adjfct")).alias("_dc"),
+        F.sum(safe_div("div_spc", "adjfct")).alias("_ds")))
     lastrow = d.groupBy("gvkey", "iid", "eom").agg(last.alias("_l"))
     m = lastrow.join(agg, ["gvkey", "iid", "eom"], "left").select("gvkey", "iid", "eom", "_l.*", "_hi", "_lo",
                                                                   "_tv", "dolvol", "_dt", "_dc", "_ds")
@@ -210,13 +215,15 @@ def comp_security_monthly(daily: DataFrame, rets: DataFrame) -> DataFrame:
     # Monthly returns from the index level at the month's last valid day.
     r = rets.filter(F.col("ri").isNotNull()).withColumn("eom", month_end("datadate"))
     rl = r.groupBy("gvkey", "iid", "eom").agg(
-        F.max_by(F.struct("ri", "ri_local", "curcdd", "datadate"), "datadate").alias("_r"))
+        F.max_by(F.struct("ri", "ri_local", "curcdd", "datadate"), "datadate").alias("_r"),
+        F.max("failed").alias("_failed"))
     w = Window.partitionBy("gvkey", "iid").orderBy("eom")
-    rl = rl.select("gvkey", "iid", "eom", "_r.*")
-    ret = F.col("ri") / F.lag("ri").over(w) - 1
+    rl = rl.select("gvkey", "iid", "eom", "_failed", "_r.*")
+    left = F.when(F.col("_failed"), 1 + FAILURE_RETURN).otherwise(1.0)
+    ret = safe_div("ri", F.lag("ri").over(w)) * left - 1
     rl = rl.select("gvkey", "iid", "eom", ret.alias("ret"),
                    F.when(F.col("curcdd") != F.lag("curcdd").over(w), ret)
-                   .otherwise(F.col("ri_local") / F.lag("ri_local").over(w) - 1).alias("ret_local"),
+                   .otherwise(safe_div("ri_local", F.lag("ri_local").over(w)) * left - 1).alias("ret_local"),
                    (month_index("eom") - month_index(F.lag("eom").over(w))).cast("int").alias("ret_lag_dif"))
     return m.join(rl, ["gvkey", "iid", "eom"], "left")
 
@@ -238,6 +245,6 @@ def apply_corrections(df: DataFrame, bad=BAD_RETURN_MONTHS, cols=("ret", "ret_lo
 def run_comp_security_monthly(spark: SparkSession, base: str) -> DataFrame:
     src = Sources(spark, base)
     daily = stored_comp_daily(spark, base)
-    m = comp_security_monthly(daily, stored_index_returns(spark, base))
+    m = comp_security_monthly(daily, delisting_series(stored_index_returns(spark, base), src.comp_securities))
     m = excess_returns(m.withColumn("date", F.col("eom")), src.rate_months, 1.0).drop("date")
     return stored(spark, "comp_security_monthly", base, lambda: apply_corrections(m))

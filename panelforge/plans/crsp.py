@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from ..functions.dates import month_end, month_index
 from ..operators.joins import interval_join, resolve_overlaps
 from ..operators.panel import dedup_first
+from ..operators.stats import safe_div
 from ..session import stored
 from ..sources.tables import Sources
 
@@ -131,14 +132,14 @@ def crsp_security_monthly(src: Sources) -> DataFrame:
         "me": prc * F.col("shrout") / 1000,
         "vol": F.col("vol") * 100,
         "dolvol": prc * F.col("vol") * 100,
-        "exch_main": F.col("exchcd").isin(1, 2, 3).cast("int"),
+        "exch_main": F.coalesce(F.col("exchcd").isin(1, 2, 3), F.lit(False)).cast("int"),
         "prc_high": F.when(pos, F.col("askhi")),
         "prc_low": F.when(pos, F.col("bidlo")),
     })
     w = Window.partitionBy("permco", "eom")
     wp = Window.partitionBy("permno").orderBy("date")
-    div = ((F.col("ret_raw") - F.col("retx")) * F.abs(F.lag("prc_raw").over(wp))
-           * F.lag("cfacshr").over(wp) / F.col("cfacshr"))
+    div = safe_div((F.col("ret_raw") - F.col("retx")) * F.abs(F.lag("prc_raw").over(wp))
+                   * F.lag("cfacshr").over(wp), "cfacshr")
     return m.withColumn("me_company", F.sum("me").over(w)).withColumn("div_tot", div)
 
 
@@ -160,7 +161,7 @@ def crsp_security_daily(src: Sources) -> DataFrame:
         "me": prc * F.col("shrout") / 1000,
         "vol": vol,
         "dolvol": prc * vol,
-        "exch_main": F.col("exchcd").isin(1, 2, 3).cast("int"),
+        "exch_main": F.coalesce(F.col("exchcd").isin(1, 2, 3), F.lit(False)).cast("int"),
     })
     w = Window.partitionBy("permco", "date")
     return d.withColumn("me_company", F.sum("me").over(w))
@@ -185,15 +186,13 @@ def stored_crsp_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_crsp_security_monthly(spark: SparkSession, base: str) -> DataFrame:
-    """Write and return the US monthly security file."""
-    full = stored_crsp_monthly(spark, base)
-    return stored(spark, "crsp_security_monthly", base, lambda: full.select(*MONTHLY_COLUMNS))
+    """The US monthly security file, read from the stored full table."""
+    return stored_crsp_monthly(spark, base).select(*MONTHLY_COLUMNS)
 
 
 def run_crsp_security_daily(spark: SparkSession, base: str) -> DataFrame:
-    """Write and return the US daily security file."""
-    full = stored_crsp_daily(spark, base)
-    return stored(spark, "crsp_security_daily", base, lambda: full.select(*DAILY_COLUMNS))
+    """The US daily security file, read from the stored full table."""
+    return stored_crsp_daily(spark, base).select(*DAILY_COLUMNS)
 
 
 def run_dealer_volume_adjustment(spark: SparkSession, base: str) -> DataFrame:

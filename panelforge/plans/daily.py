@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.dates import month_index
-from ..operators.stats import adjusted_skewness, cross_rank, ols_simple, pos_div
+from ..operators.stats import adjusted_skewness, cross_rank, ols_simple, pos_div, safe_div
 from ..session import stored
 from .crsp import rate_months, stored_crsp_daily
 from .us_market import market_returns_daily
@@ -27,7 +27,7 @@ MAX_ZERO_DAYS = 10
 def with_zero_obs(d: DataFrame) -> DataFrame:
     """zero_obs: days with a zero return in the security's calendar month."""
     w = Window.partitionBy("permno", "eom")
-    return d.withColumn("zero_obs", F.sum((F.col("ret") == 0).cast("int")).over(w))
+    return d.withColumn("zero_obs", F.sum(F.coalesce(F.col("ret") == 0, F.lit(False)).cast("int")).over(w))
 
 
 def screened(d: DataFrame) -> DataFrame:
@@ -203,7 +203,7 @@ def run_high_low_spread_21d(spark, base):
 def price_to_high(d: DataFrame, months: int = 12, min_days: int = 120) -> DataFrame:
     """Last split-adjusted price over the highest in the trailing `months` calendar months."""
     v = d.filter(F.col("prc").isNotNull() & (F.col("zero_obs") < MAX_ZERO_DAYS)) \
-        .withColumn("_pa", F.col("prc") / F.col("cfacshr"))
+        .withColumn("_pa", safe_div("prc", "cfacshr"))
     m = v.groupBy("permno", "eom").agg(F.count("_pa").alias("_n"), F.max("_pa").alias("_mx"),
                                        F.max_by(F.struct(F.col("date").alias("d"), F.col("_pa").alias("p")),
                                                 "date").alias("_last"))

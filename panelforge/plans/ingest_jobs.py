@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import _tag, store_root
+from ..session import _tag, lasting_root
 from ..sources.ingest import MergeTable, ingest_table, split_by_year
 from ..sources.tables import Sources, read_source
 from .compustat import stored_index_returns
@@ -13,14 +13,14 @@ from .compustat import stored_index_returns
 
 def run_ingest_comp_daily(spark: SparkSession, base: str, update: bool = False) -> DataFrame:
     """Load the daily price file with its declared schema, drop exact repeats and store it."""
-    path = f"{store_root(spark)}/ingest/comp_daily/{_tag(base)}"
+    path = f"{lasting_root(spark)}/ingest/comp_daily/{_tag(base)}"
     return ingest_table(read_source(spark, base, "comp_daily"), path, update=update)
 
 
 def run_incremental_daily_merge(spark: SparkSession, base: str) -> DataFrame:
     """Merge yearly deliveries of daily prices into a stored table by (gvkey, iid, datadate)."""
     raw = read_source(spark, base, "comp_daily")
-    table = MergeTable(spark, f"{store_root(spark)}/merge/comp_daily/{_tag(base)}", ["gvkey", "iid", "datadate"])
+    table = MergeTable(spark, f"{lasting_root(spark)}/merge/comp_daily/{_tag(base)}", ["gvkey", "iid", "datadate"])
     merged = table.run(split_by_year(raw, "datadate"))
     return merged.select("gvkey", "iid", "datadate", "prccd", "cshtrd", "curcdd")
 

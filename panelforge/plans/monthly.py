@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from ..functions.dates import month_end, month_index
 from ..operators.panel import MonthLag, complete_panel
-from ..operators.stats import pos_div
+from ..operators.stats import pos_div, safe_div
 from ..sources.tables import Sources
 from .crsp import crsp_monthly_returns, stored_crsp_monthly
 
@@ -71,8 +71,8 @@ def seasonality(df: DataFrame, spans=SEASONALITY_SPANS, ret: str = "ret", keys=(
 def implied_dividends(df: DataFrame) -> DataFrame:
     """div_tot = (ret - retx) * previous |prc| * previous cfacshr / cfacshr, using raw returns."""
     w = Window.partitionBy("permno").orderBy("date")
-    return df.withColumn("div_tot", (F.col("ret") - F.col("retx")) * F.abs(F.lag("prc").over(w))
-                         * F.lag("cfacshr").over(w) / F.col("cfacshr"))
+    return df.withColumn("div_tot", safe_div((F.col("ret") - F.col("retx")) * F.abs(F.lag("prc").over(w))
+                                             * F.lag("cfacshr").over(w), "cfacshr"))
 
 
 def _monthly_rows(src: Sources) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.dates import month_index
-from ..operators.joins import interval_join, resolve_overlaps
+from ..operators.joins import interval_join, null_spread, resolve_overlaps
 from ..session import stored
 from ..sources.tables import Sources
 from .compustat import run_comp_security_monthly, stored_comp_daily
@@ -41,7 +41,7 @@ def us_monthly_rows(csm: DataFrame) -> DataFrame:
         "exch_main", F.col("shrcd").between(10, 12).cast("int").alias("common"), F.lit(1).alias("primary_sec"),
         "bidask", F.col("shrcd").alias("crsp_shrcd"), F.col("exchcd").alias("crsp_exchcd"),
         _null("string").alias("comp_tpci"), _null("int").alias("comp_exchg"),
-        F.col("cfacshr").alias("adjfct"), F.col("shrout").alias("shares"), "me", "me_company", "prc",
+        F.col("cfacshr").alias("adjfct"), (F.col("shrout") / 1000).alias("shares"), "me", "me_company", "prc",
         F.col("prc").alias("prc_local"), "prc_high", "prc_low", "dolvol", F.col("vol").alias("tvol"), "ret",
         F.col("ret").alias("ret_local"), "ret_exc", gap.alias("ret_lag_dif"), "div_tot",
         _null("double").alias("div_cash"), _null("double").alias("div_spc"))
@@ -66,7 +66,9 @@ def main_observation(panel: DataFrame) -> DataFrame:
     """
     counts = (panel.filter(F.col("gvkey").isNotNull()).groupBy("gvkey", "iid", "eom")
               .agg(F.count(F.lit(1)).alias("_n")))
-    j = panel.join(counts, ["gvkey", "iid", "eom"], "left")
+    spread, no_spread = null_spread(panel, ["gvkey"]), null_spread(counts, ["gvkey"], facts=False)
+    j = panel.withColumn("_spread", spread).join(counts.withColumn("_spread", no_spread), ["gvkey", "iid", "eom", "_spread"], "left") \
+        .drop("_spread")
     main = (F.coalesce(F.col("_n"), F.lit(0)) <= 1) | (F.col("source_crsp") == 1)
     return j.withColumn("obs_main", main.cast("int")).drop("_n")
 
@@ -120,7 +122,7 @@ def us_daily_rows(csd: DataFrame) -> DataFrame:
         F.col("permno").alias("id"), F.lit(1).alias("source_crsp"), "permno", "gvkey", "iid",
         F.lit("USA").alias("excntry"), "date", "eom", F.lit("USD").alias("curcd"), F.lit(1.0).alias("fx"),
         "exch_main", F.col("shrcd").between(10, 12).cast("int").alias("common"), F.lit(1).alias("primary_sec"),
-        "bidask", F.col("cfacshr").alias("adjfct"), F.col("shrout").alias("shares"), "me", "me_company",
+        "bidask", F.col("cfacshr").alias("adjfct"), (F.col("shrout") / 1000).alias("shares"), "me", "me_company",
         "dolvol", F.col("vol").alias("tvol"), "prc", "prc_high", "prc_low", "ret", F.col("ret").alias("ret_local"),
         "ret_exc", F.datediff("date", F.lag("date").over(w)).cast("int").alias("ret_lag_dif"))
 

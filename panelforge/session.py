@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -47,15 +48,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(found)
         return found.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     path = tempfile.mkdtemp(prefix="panelforge-ckpt-")
     sc.setCheckpointDir(path)
     return path
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """Folder for tables that later runs find again: panelforge.store.dir, else under the folder set in spark.checkpoint.dir."""
+    root = spark.conf.get("panelforge.store.dir", None) or \
+        (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/") + "/panelforge-store"
+    return root.rstrip("/")
+
+
 def store_root(spark: SparkSession) -> str:
-    """Folder for tables the jobs write: panelforge.store.dir, else under the checkpoint folder."""
+    """Folder for tables of this run: under panelforge.store.dir, else under the checkpoint folder."""
     root = spark.conf.get("panelforge.store.dir", None)
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/panelforge-store"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,7 +31,9 @@ class MergeTable:
     overwrite) and is logged after the write succeeds, so a stop at any point leaves
     either no trace or a partition that the resumed run overwrites again. Reading
     keeps, per key, the row of the latest logged delivery; rows of unlogged
-    (interrupted) deliveries are ignored.
+    (interrupted) deliveries are ignored. A delivery keeps the place of its first
+    application, so applying an old one again never brings old values back. Folder names
+    carry a prefix, so that ids such as 001 stay text.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str]):
@@ -41,7 +44,9 @@ class MergeTable:
     def applied(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/log")
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def applied_ids(self) -> set[str]:
@@ -50,9 +55,11 @@ class MergeTable:
 
     def apply(self, delivery: DataFrame, delivery_id: str) -> None:
         """Upsert one delivery; rows of one key within a delivery are copies (a delivery guarantee)."""
-        rows = delivery.dropDuplicates(self.keys).withColumn("delivery", F.lit(str(delivery_id)))
+        rows = delivery.dropDuplicates(self.keys).withColumn("delivery", F.lit(f"id-{delivery_id}"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("delivery").parquet(f"{self.root}/data"))
+        if str(delivery_id) in self.applied_ids():
+            return
         log = self.applied()
         seq = 0 if log is None else (log.agg(F.max("seq")).first()[0] or 0)
         (self.spark.createDataFrame([(str(delivery_id), int(seq) + 1)], "delivery string, seq long")
@@ -61,8 +68,8 @@ class MergeTable:
     def read(self) -> DataFrame:
         log = self.applied()
         data = self.spark.read.parquet(f"{self.root}/data")
-        data = data.withColumn("delivery", F.col("delivery").cast("string"))
-        last = log.groupBy("delivery").agg(F.max("seq").alias("_seq"))
+        data = data.withColumn("delivery", F.substring("delivery", 4, 1 << 30))
+        last = log.groupBy("delivery").agg(F.min("seq").alias("_seq"))
         j = data.join(F.broadcast(last), "delivery")
         w = Window.partitionBy(*self.keys).orderBy(F.col("_seq").desc())
         return (j.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
@@ -80,7 +87,8 @@ class MergeTable:
 def split_by_year(df: DataFrame, date: str) -> list[tuple[str, DataFrame]]:
     """Deliveries of a table cut by calendar year, in year order (one small list of years)."""
     years = sorted(r[0] for r in df.select(F.year(date)).distinct().collect() if r[0] is not None)
-    return [(str(y), df.filter(F.year(date) == y)) for y in years]
+    day = lambda y: F.lit(f"{y:04d}-01-01").cast("date")  # a range of days lets Parquet skip row groups
+    return [(str(y), df.filter((F.col(date) >= day(y)) & (F.col(date) < day(y + 1)))) for y in years]
 
 
 def union_all(dfs: list[DataFrame]) -> DataFrame:
