@@ -43,6 +43,10 @@ SCHEMAS: dict[str, StructType] = {
     "comp_daily": _schema(
         "gvkey:s iid:s datadate:d tpci:s exchg:i prcstd:i curcdd:s curcddv:s prccd prchd prcld ajexdi "
         "trfd cshtrd cshoc div divd divsp qunit monthend:i"),
+    "comp_monthly": _schema(
+        "gvkey:s iid:s datadate:d tpci:s exchg:i curcdm:s curcddvm:s prccm prchm prclm ajexm trfm cshom csfsm cshoq cshtrm dvpsxm"),
+    "comp_primary": _schema("gvkey:s item:s itemvalue:s effdate:d thrudate:d"),
+    "comp_company": _schema("gvkey:s priusa:s prican:s prirow:s"),
     "comp_securities": _schema("gvkey:s iid:s exchg:i excntry:s secstat:s dlrsni:s"),
     "crsp_daily": _schema("permno:l permco:l date:d prc shrout ret retx cfacshr vol askhi bidlo"),
     "crsp_monthly": _schema("permno:l permco:l date:d prc shrout ret retx cfacshr vol askhi bidlo"),

@@ -34,6 +34,9 @@ def read_source(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
 # whole-row distinct it lets the scan read only the columns a job uses.
 COPY_KEYS: dict[str, list[str]] = {
     "comp_daily": ["gvkey", "iid", "datadate"],
+    "comp_monthly": ["gvkey", "iid", "datadate"],
+    "comp_primary": ["gvkey", "item", "effdate"],
+    "comp_company": ["gvkey"],
     "comp_securities": ["gvkey", "iid"],
     "crsp_daily": ["permno", "date"],
     "crsp_monthly": ["permno", "date"],
