@@ -122,7 +122,11 @@ def run_zero_trades_21d(spark, base):
 
 def capm_21d(d: DataFrame, mkt: DataFrame) -> DataFrame:
     """Monthly CAPM beta and idiosyncratic volatility from screened days with a market return."""
-    s = screened(d).join(mkt, "date")
+    return capm_by_month(screened(d).join(mkt, "date"))
+
+
+def capm_by_month(s: DataFrame) -> DataFrame:
+    """The same from days that already carry the market's excess return as `mktrf`."""
     slope, _, sse, n = ols_simple("ret_exc", "mktrf")
     g = s.groupBy("permno", "eom").agg(slope.alias("beta_21d"), sse.alias("_sse"), n.alias("_n"))
     return (g.filter(F.col("_n") >= MIN_DAYS_21D)

@@ -1,8 +1,7 @@
 """Accounting characteristics: helper items, ratios, growth rates and composite scores.
 
-Statements are placed on each firm's month grid, so "a year earlier" is a range frame
-of exactly 12 months on the month index (a missing year gives NULL, never an older
-row). All per-firm windows share one partitioning by firm; columns are added in a few
+Statements carry a month index, so "a year earlier" is a range frame of exactly 12
+months on it (a missing year gives NULL, never an older row). All per-firm windows share one partitioning by firm; columns are added in a few
 layers of `withColumns` so the plans stay narrow enough to analyse quickly.
 
 The annual and quarterly (trailing-four-quarter) statements go through the same
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..operators.panel import complete_panel
+from ..functions.dates import month_end_from_index, month_index
 from ..operators.stats import pos_div, safe_div
 from ..session import stored
 from ..sources.schemas import ANNUAL_ITEMS
@@ -84,7 +83,7 @@ NON_NEGATIVE_HELPERS = ["be_x", "bev_x"]
 
 
 def helper_items(df: DataFrame) -> DataFrame:
-    """The fallback items (`*_x`) built from raw statement items, NULL on padded months."""
+    """The fallback items (`*_x`) built from raw statement items."""
     col = F.col
     l1 = {
         "sale_x": F.coalesce(col("sale"), col("revt")),
@@ -159,10 +158,9 @@ def helper_items(df: DataFrame) -> DataFrame:
         "cop_x": col("ebitda_x") + z("xrd") - col("oacc_x"),
     }
     l9 = {"fcf_x": col("ocf_x") - col("capx")}
-    have = col("data_available") == 1
     out = df.withColumns({c: F.when(col(c) >= 0, col(c)) for c in NON_NEGATIVE_ITEMS})
     for layer in (l1, l2, l3, l4, l5, l6, l7, l8, l9):
-        out = out.withColumns({k: F.when(have, v) for k, v in layer.items()})
+        out = out.withColumns(layer)
     return out.withColumns({c: F.when(col(c) >= 0, col(c)) for c in NON_NEGATIVE_HELPERS})
 
 
@@ -381,21 +379,19 @@ def _equity_duration(p: dict = DURATION) -> Column:
 
 # ---------------------------------------------------------------- assembly
 
-def on_grid(statements: DataFrame, items: list[str]) -> DataFrame:
-    """Statements on the firm's gap-free month grid (padded months flagged 0)."""
-    s = statements.select("gvkey", "datadate", "curcd", *items)
-    g = complete_panel(s, KEYS, "datadate", out="month_end", flag="data_available")
-    return g.drop("datadate").withColumnRenamed("month_end", "datadate")
+def by_month(statements: DataFrame, items: list[str]) -> DataFrame:
+    """Statements at their month ends, with the month index `mi` that lags count on."""
+    s = statements.filter(F.col("datadate").isNotNull()).withColumn("mi", month_index("datadate"))
+    return s.select("gvkey", "mi", "curcd", *items, month_end_from_index("mi").alias("datadate"))
 
 
-def characteristics(grid: DataFrame) -> DataFrame:
-    """Helper items, ratios, growth rates and scores on the month grid; statement months only."""
-    h = helper_items(grid)
+def characteristics(statements: DataFrame) -> DataFrame:
+    """Helper items, ratios, growth rates and scores of each statement."""
+    h = helper_items(statements)
     h = h.withColumns(ratio_columns())
     h = h.withColumns(lag_columns())
     h = h.withColumns(score_columns())
-    h = h.withColumns(valuation_levels())
-    return h.filter(F.col("data_available") == 1)
+    return h.withColumns(valuation_levels())
 
 
 ANNUAL_GRID_ITEMS = ANNUAL_ITEMS + ["emp", "me_fiscal"]
@@ -405,7 +401,7 @@ def annual_characteristics(spark: SparkSession, base: str) -> DataFrame:
     """Annual characteristics per statement, written once per session and source."""
     def build():
         a = stored_standardized_annual(spark, base)
-        c = characteristics(on_grid(a, ANNUAL_GRID_ITEMS)).withColumn("source", F.lit("annual"))
+        c = characteristics(by_month(a, ANNUAL_GRID_ITEMS)).withColumn("source", F.lit("annual"))
         return annual_volatility(c)
     return stored(spark, "annual_characteristics", base, build)
 
@@ -434,8 +430,7 @@ def quarterly_characteristics(spark: SparkSession, base: str) -> DataFrame:
 
 def _quarterly_characteristics(spark: SparkSession, base: str) -> DataFrame:
     q = quarterly_as_annual(stored_standardized_quarterly(spark, base))
-    g = on_grid(q, ANNUAL_GRID_ITEMS + ["ni_qtr", "sale_qtr", "ocf_qtr"])
-    c = characteristics(g)
+    c = characteristics(by_month(q, ANNUAL_GRID_ITEMS + ["ni_qtr", "sale_qtr", "ocf_qtr"]))
     be_l3, at_l3 = lag("be_x", 3), lag("at_x", 3)
     niq_at, niq_be = pos_div("ni_qtr", at_l3), pos_div("ni_qtr", be_l3)
     c = c.withColumns({"niq_at": niq_at, "niq_be": niq_be})
@@ -510,7 +505,7 @@ def annual_volatility(c: DataFrame, years: int = 5, min_obs: int = 5) -> DataFra
     }).drop("_ni_at", "_ni_at_l1", "_roe", "_eat", "_oat")
 
 
-CHAR_META = ["gvkey", "datadate", "curcd", "source", "mi", "data_available"]
+CHAR_META = ["gvkey", "datadate", "curcd", "source", "mi"]
 
 
 def combine_annual_quarterly(ann: DataFrame, qtr: DataFrame, cols: list[str]) -> DataFrame:
