@@ -279,6 +279,7 @@ def lag_columns() -> dict[str, Column]:
     prior = (lag(capx_sale, 12) + lag(capx_sale, 24) + lag(capx_sale, 36)) / 3
     cols["capex_abn"] = safe_div(capx_sale, prior) - 1
     cols["aliq_at"] = pos_div("aliq_x", at_l1)
+    cols["aliq_mat"] = pos_div("aliq_x", lag("at_x - be_x + me_fiscal"))
     for e, num, den in (("dsale_dinv", "sale_x", "invt"), ("dsale_drec", "sale_x", "rect"),
                         ("dgp_dsale", "gp_x", "sale_x"), ("dsale_dsga", "sale_x", "xsga")):
         cols[e] = _expected(num) - _expected(den)
@@ -333,7 +334,7 @@ def score_columns() -> dict[str, Column]:
                              (-1.002 * (col("ni_x") + col("dp")) - 39.368 * col("div_x") - 1.315 * col("che"))
                              / ppent_l1 + 0.283 * (col("at_x") + col("me_fiscal") - col("be_x")) / col("at_x")
                              + 3.139 * safe_div("debt_x", col("debt_x") + col("seq_x")))
-    out["ival"] = _intrinsic_value()
+    out["intrinsic_value"] = _intrinsic_value()
     out["eq_dur"] = _equity_duration()
     return out
 
@@ -602,7 +603,7 @@ def run_kz_index(spark: SparkSession, base: str) -> DataFrame:
 def run_intrinsic_value(spark: SparkSession, base: str) -> DataFrame:
     """Residual-income value and its ratio to fiscal market equity."""
     c = annual_characteristics(spark, base)
-    return c.select("gvkey", "datadate", "ival", pos_div("ival", "me_fiscal").alias("ival_me"))
+    return c.select("gvkey", "datadate", "intrinsic_value", pos_div("intrinsic_value", "me_fiscal").alias("ival_me"))
 
 
 def run_earnings_persistence(spark: SparkSession, base: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Running month summary of global daily prices, maintained by Structured Streaming.
 
-State is kept per issue-month: the set of distinct daily rows seen so far (at most
-one per trading day, so bounded by ~23 entries per group). Repeated rows collapse in
-the set, and late rows simply join their month's set, so the result after all input
-equals a batch summary. Each trigger emits the updated issue-months; the sink appends
+State is one small record per issue-month: the last valid close, the highest and lowest
+split-adjusted price, and each trading day's volume (at most 31 numbers, which also count
+the days). Repeated rows change none of these and late rows simply join their month, so the
+result after all input equals a batch summary. Each trigger emits the updated issue-months; the sink appends
 them with the batch id and readers keep the latest row per issue-month.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..operators.stats import safe_div
 from ..session import _tag, checkpoint_dir, store_root
 from ..sources.schemas import SCHEMAS
 
@@ -21,32 +22,19 @@ KEYS = ["gvkey", "iid", "eom"]
 
 def monthly_price_state(prices: DataFrame) -> DataFrame:
     """Aggregate daily rows (batch or stream) into the issue-month summary."""
-    d = prices.withColumn("eom", F.last_day("datadate"))
-    days = F.collect_set(F.struct("datadate", "prccd", "qunit", "ajexdi", "prchd", "prcld", "cshtrd"))
-    agg = d.groupBy(*KEYS).agg(days.alias("days"))
-    return summarize(agg)
-
-
-def summarize(agg: DataFrame) -> DataFrame:
-    days = F.col("days")
-    def unit(x):
-        return F.coalesce(x["qunit"], F.lit(1.0))
-
-    valid = F.filter(days, lambda x: x["prccd"].isNotNull())
-    last = F.array_max(F.transform(valid, lambda x: F.struct(x["datadate"].alias("d"), x["prccd"].alias("p"),
-                                                             x["qunit"].alias("q"), x["ajexdi"].alias("a"))))
-    hi = F.array_max(F.transform(days, lambda x: x["prchd"] / unit(x) / x["ajexdi"]))
-    lo = F.array_min(F.transform(days, lambda x: x["prcld"] / unit(x) / x["ajexdi"]))
-    vols = F.filter(days, lambda x: x["cshtrd"].isNotNull())
-    vol = F.when(F.size(vols) > 0, F.aggregate(vols, F.lit(0.0), lambda acc, x: acc + x["cshtrd"]))
+    unit = F.coalesce("qunit", F.lit(1.0))
+    close = F.struct("datadate", safe_div("prccd", unit).alias("prc"), "ajexdi")
+    adjusted = lambda c: safe_div(safe_div(c, unit), "ajexdi")
+    agg = prices.groupBy("gvkey", "iid", F.last_day("datadate").alias("eom")).agg(
+        F.max(F.when(F.col("prccd").isNotNull(), close)).alias("last"),
+        F.max(adjusted("prchd")).alias("hi"), F.min(adjusted("prcld")).alias("lo"),
+        F.collect_set(F.struct(F.dayofmonth("datadate").cast("tinyint").alias("day"), F.col("cshtrd").alias("vol"))).alias("days"))
+    traded = F.filter(F.col("days.vol"), lambda v: v.isNotNull())
     return agg.select(
-        *KEYS,
-        F.size(F.array_distinct(F.transform(days, lambda x: x["datadate"]))).cast("long").alias("n_days"),
-        last["d"].alias("last_date"),
-        (last["p"] / F.coalesce(last["q"], F.lit(1.0))).alias("prc"),
-        (hi * last["a"]).alias("prc_high"),
-        (lo * last["a"]).alias("prc_low"),
-        vol.alias("cshtrd"))
+        *KEYS, F.size(F.array_distinct("days.day")).cast("long").alias("n_days"), F.col("last.datadate").alias("last_date"),
+        F.col("last.prc").alias("prc"), (F.col("hi") * F.col("last.ajexdi")).alias("prc_high"),
+        (F.col("lo") * F.col("last.ajexdi")).alias("prc_low"),
+        F.when(F.size(traded) > 0, F.aggregate(traded, F.lit(0.0), lambda total, v: total + v)).alias("cshtrd"))
 
 
 def latest_per_key(out: DataFrame) -> DataFrame:
