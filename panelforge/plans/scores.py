@@ -509,20 +509,23 @@ def annual_volatility(c: DataFrame, years: int = 5, min_obs: int = 5) -> DataFra
 CHAR_META = ["gvkey", "datadate", "curcd", "source", "mi"]
 
 
-def combine_annual_quarterly(ann: DataFrame, qtr: DataFrame, cols: list[str]) -> DataFrame:
-    """Per characteristic and month, the quarterly value when the annual is missing or older.
+def combine_annual_quarterly(ann: DataFrame, qtr: DataFrame, cols: list[str], also: tuple[str, ...] = ()) -> DataFrame:
+    """Per characteristic and public month, the quarterly value when the annual is missing or older.
 
-    Both inputs are point-in-time panels keyed by (gvkey, public_date) with their
-    statement's `datadate`; annual rows drive the join.
+    Both inputs have one row per (gvkey, datadate); `also` names further quarterly columns to
+    attach. Months are matched on dates alone. Each pair of statements that share public months is
+    then combined once, and only the result is repeated for these months (18 at most).
     """
-    a = ann.select("gvkey", "public_date", "datadate", *cols)
+    a = point_in_time(ann.select("gvkey", "datadate"), KEYS)
+    q = point_in_time(qtr.select("gvkey", "datadate"), KEYS).withColumnRenamed("datadate", "_qd")
+    pairs = a.join(q, ["gvkey", "public_date"], "left").groupBy("gvkey", "datadate", "_qd").agg(F.collect_list("public_date").alias("_months"))
     shared = [c for c in cols if c in qtr.columns]
     # One SQL expression per column keeps plan construction to one call per column.
-    q = qtr.selectExpr("gvkey", "public_date", "datadate AS _qd", *[f"`{c}` AS `_q_{c}`" for c in shared])
-    j = a.join(q, ["gvkey", "public_date"], "left")
+    newer = qtr.selectExpr("gvkey", "datadate AS _qd", *[f"`{c}` AS `_q_{c}`" for c in shared], *also)
+    j = pairs.join(ann.select("gvkey", "datadate", *cols), ["gvkey", "datadate"]).join(newer, ["gvkey", "_qd"], "left")
     pick = [f"CASE WHEN `{c}` IS NULL OR (`_q_{c}` IS NOT NULL AND _qd > datadate) THEN `_q_{c}` ELSE `{c}` END "
             f"AS `{c}`" if c in shared else f"`{c}`" for c in cols]
-    return j.selectExpr("gvkey", "public_date", "datadate", *pick)
+    return j.selectExpr("gvkey", "explode(_months) AS public_date", "datadate", *pick, *also)
 
 
 # Levels over market equity (name -> token) and over enterprise value; enterprise value
@@ -547,37 +550,21 @@ def characteristic_names(df: DataFrame) -> list[str]:
 def accounting_characteristics(spark: SparkSession, base: str) -> DataFrame:
     """Annual and quarterly characteristics, point in time and combined per month, written
     once per session and source."""
-    return stored(spark, "accounting_characteristics", base, lambda: _combined_characteristics(spark, base))
-
-
-def _point_in_time_characteristics(spark: SparkSession, base: str) -> DataFrame:
-    ann = annual_characteristics(spark, base)
-    qtr = quarterly_characteristics(spark, base)
-    cols = characteristic_names(ann)
-    qcols = [c for c in characteristic_names(qtr) if c not in cols]
-    pa = point_in_time(ann.select("gvkey", "datadate", *cols), KEYS)
-    pq = point_in_time(qtr.select("gvkey", "datadate", *[c for c in cols if c in qtr.columns], *qcols), KEYS)
-    comb = combine_annual_quarterly(pa, pq, cols)
-    extra = pq.select("gvkey", "public_date", *qcols)
-    return comb.join(extra, ["gvkey", "public_date"], "left")
+    def build():
+        ann, qtr = annual_characteristics(spark, base), quarterly_characteristics(spark, base)
+        cols = characteristic_names(ann)
+        return combine_annual_quarterly(ann, qtr, cols, tuple(c for c in characteristic_names(qtr) if c not in cols))
+    return stored(spark, "accounting_characteristics", base, build)
 
 
 def run_accounting_characteristics(spark: SparkSession, base: str) -> DataFrame:
     return accounting_characteristics(spark, base)
 
 
-def _combined_characteristics(spark: SparkSession, base: str) -> DataFrame:
-    return _point_in_time_characteristics(spark, base)
-
-
 def run_combine_annual_quarterly(spark: SparkSession, base: str) -> DataFrame:
     """The combined point-in-time panel of the characteristics both statement types carry."""
-    ann = annual_characteristics(spark, base)
-    qtr = quarterly_characteristics(spark, base)
-    cols = [c for c in characteristic_names(ann) if c in qtr.columns]
-    pa = point_in_time(ann.select("gvkey", "datadate", *cols), KEYS)
-    pq = point_in_time(qtr.select("gvkey", "datadate", *cols), KEYS)
-    return combine_annual_quarterly(pa, pq, cols)
+    ann, qtr = annual_characteristics(spark, base), quarterly_characteristics(spark, base)
+    return combine_annual_quarterly(ann, qtr, [c for c in characteristic_names(ann) if c in qtr.columns])
 
 
 def _annual_score(spark: SparkSession, base: str, *cols: str) -> DataFrame:

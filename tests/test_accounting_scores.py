@@ -97,10 +97,13 @@ def test_earnings_surprise(spark):
     assert last.saleq_su is None and last.ni_inc8q == 8
 
 
-def test_the_newer_statement_wins_and_fills_gaps(spark):
-    schema = "gvkey string, public_date date, datadate date, a double, b double"
-    month, old, new = date(2020, 6, 30), date(2019, 12, 31), date(2020, 3, 31)
-    annual = spark.createDataFrame([("x", month, old, 1., None), ("y", month, new, 1., 2.)], schema)
-    quarterly = spark.createDataFrame([("x", month, new, 5., 6.), ("y", month, old, 5., None)], schema)
-    got = {r.gvkey: (r.a, r.b) for r in combine_annual_quarterly(annual, quarterly, ["a", "b"]).collect()}
-    assert got == {"x": (5., 6.), "y": (1., 2.)}
+def test_the_newer_public_statement_wins_and_fills_gaps(spark):
+    schema = "gvkey string, datadate date, a double, b double"
+    annual = spark.createDataFrame([("x", date(2019, 12, 31), 1., None), ("y", date(2019, 12, 31), 1., 2.)], schema)
+    quarterly = spark.createDataFrame([("x", date(2019, 12, 31), 3., 4.), ("x", date(2020, 3, 31), 5., None), ("x", date(2020, 6, 30), None, 7.)], schema)
+    got = {(r.gvkey, r.public_date.year, r.public_date.month): (r.a, r.b) for r in combine_annual_quarterly(annual, quarterly, ["a", "b"]).collect()}
+    assert len(got) == 28  # 14 months each, from four months after the year's end
+    assert got["x", 2020, 4] == (1., 4.)   # equally old: only the gap is filled
+    assert got["x", 2020, 7] == (5., None)  # the first quarter is public in July
+    assert got["x", 2020, 10] == (1., 7.)
+    assert got["y", 2020, 4] == got["y", 2021, 5] == (1., 2.)
