@@ -67,10 +67,6 @@ def populate_forward(df: DataFrame, keys: list[str], date: str, max_months: int,
     return r.withColumn(out, month_end_from_index("_mi")).drop("_mi0", "_stop", "_mi")
 
 
-def month_lag(keys: list[str], mi: str = "mi") -> "MonthLag":
-    return MonthLag(keys, mi)
-
-
 class MonthLag:
     """Exact calendar-month lags within an entity: the value k months earlier, or NULL.
 

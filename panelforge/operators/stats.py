@@ -128,12 +128,6 @@ def winsorize(df: DataFrame, by: list[str], cols: list[str], lo: float = 0.001,
     return j.select(*keep, *out)
 
 
-def weighted_mean(x, w) -> Column:
-    """sum(x*w)/sum(w) over rows where both are present."""
-    x, w = c_(x), c_(w)
-    return safe_div(F.sum(x * w), F.sum(F.when(x.isNotNull(), w)))
-
-
 def ols_by_group(df: DataFrame, keys: list[str], y: str, xs: list[str], min_n: int = 1,
                  prefix: str = "b_") -> DataFrame:
     """OLS with intercept of y on xs for every group, from aggregated cross-products.

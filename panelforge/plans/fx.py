@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import expand_validity
+from ..operators.stats import safe_div
 from ..session import stored
 from ..sources.tables import Sources
 
@@ -68,7 +69,7 @@ def run_asof_fx_prices(spark: SparkSession, base: str) -> DataFrame:
     """Each daily global close in US dollars at the latest rate on or before its date."""
     src = Sources(spark, base)
     px = src.comp_daily.select("gvkey", "iid", "datadate", "curcdd", "prccd", "qunit")
-    rates = asof_rates(spark, base, latest_date(px, "datadate"))
+    rates = asof_rates(spark, base, latest_date(src.raw("comp_daily"), "datadate"))
     j = with_fx(px, rates, "curcdd", "datadate")
     return j.select("gvkey", "iid", "datadate", "fx",
-                    (F.col("prccd") / F.coalesce(F.col("qunit"), F.lit(1.0)) * F.col("fx")).alias("prc_usd"))
+                    (safe_div("prccd", F.coalesce("qunit", F.lit(1.0))) * F.col("fx")).alias("prc_usd"))

@@ -15,7 +15,7 @@ from ..functions.industry_codes import FF38_RANGES, FF49_RANGES, range_rows
 from ..operators.joins import interval_join, resolve_overlaps
 from ..operators.panel import dedup_first
 from ..sources.tables import Sources
-from .crsp import attach_links, stored_crsp_monthly
+from .crsp import stored_crsp_monthly
 
 # Open GICS spells end at this date, a parameter kept from the classification vintage.
 GICS_OPEN_END = "2022-12-31"
@@ -137,6 +137,3 @@ def industry_at_month_end(spark: SparkSession, base: str, msf: DataFrame | None
 
 def run_industry_at_month_end(spark: SparkSession, base: str) -> DataFrame:
     return industry_at_month_end(spark, base)
-
-
-__all__ = ["attach_links"]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +87,3 @@ def split_by_year(df: DataFrame, date: str) -> list[tuple[str, DataFrame]]:
     years = sorted(r[0] for r in df.select(F.year(date)).distinct().collect() if r[0] is not None)
     day = lambda y: F.lit(f"{y:04d}-01-01").cast("date")  # a range of days lets Parquet skip row groups
     return [(str(y), df.filter((F.col(date) >= day(y)) & (F.col(date) < day(y + 1)))) for y in years]
-
-
-def union_all(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)

@@ -84,16 +84,16 @@ def normalize_types(df: DataFrame) -> DataFrame:
     """One type per identifier and date column, for inputs not read with a declared schema.
 
     gvkey becomes a 6-character zero-padded string, permno and permco long integers, and
-    every column whose name ends in `date` (or `dt`) a date.
+    every column whose name ends in `date` (or `dt`) a date. A value that doesn't fit becomes NULL.
     """
     cols = {}
     for c, t in df.dtypes:
         if c == "gvkey":
-            cols[c] = F.lpad(F.col(c).cast("long").cast("string"), 6, "0")
+            cols[c] = F.lpad(F.col(c).try_cast("long").cast("string"), 6, "0")
         elif c in ("permno", "permco", "lpermno"):
-            cols[c] = F.col(c).cast("long")
+            cols[c] = F.col(c).try_cast("long")
         elif (c.endswith("date") or c.endswith("dt")) and t != "date":
-            cols[c] = F.to_date(F.col(c))
+            cols[c] = F.col(c).try_cast("date")
     return df.withColumns(cols) if cols else df
 
 
