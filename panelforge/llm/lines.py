@@ -6,6 +6,10 @@ that occur once drop out of each pass, since nothing longer that starts with the
 Two suffixes share their first n lines exactly if the ranks of the run's first and last
 power-of-two part agree; such suffixes are one interval of common prefix in the suffix array.
 The earliest keeps its lines, later copies lose them.
+
+Only runs that hold just enough words are compared: those that would hold too few without their
+last line, or without their first. Every longer repeat is a union of such runs. The first kind
+covers it up to the lines at its end that hold too few words by themselves, the second kind these.
 """
 
 from __future__ import annotations
@@ -23,28 +27,33 @@ from panelforge.llm.common import document_key, read_table, stored
 
 
 def run_lengths(words: np.ndarray, least: int) -> np.ndarray:
-    """For each line, how many lines from it on hold `least` words together; 0 if the text ends before."""
+    """For each line, the smallest and largest length of the runs to compare from it on; 0 if the text ends before.
+
+    The smallest holds `least` words. Longer ones count as long as they hold fewer without the first line.
+    """
     total = np.concatenate([[0], np.cumsum(words)])
-    end = np.searchsorted(total, total[:-1] + least)
-    return np.where(end <= len(words), end - np.arange(len(words)), 0)
+    end = np.searchsorted(total, total + least)
+    ends = np.column_stack([end[:-1], np.maximum(end[:-1], end[1:] - 1)])
+    return np.where(ends[:, :1] <= len(words), ends - np.arange(len(words))[:, None], 0)
 
 
 def _line_table(docs: DataFrame, id_col: str, text_col: str, least: int) -> DataFrame:
-    """doc, pos, line (hash) and n (lines from here on that hold `least` words) for every line."""
+    """doc, pos, line (hash), shortest and longest (lengths of the runs to compare from here on) for every line."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             texts = [(t or b"").split(b"\n") for t in b["text"]]
             counts = [len(t) for t in texts]
             hashes = np.fromiter((xxhash.xxh64_intdigest(x) for t in texts for x in t), np.uint64, sum(counts))
+            lengths = np.concatenate([run_lengths(np.array([len(x.split()) for x in t]), least) for t in texts] or [np.zeros((0, 2), np.int64)])
             yield pd.DataFrame({
                 "id": b["id"].repeat(counts).array, "sig": b["sig"].repeat(counts).array,
                 "pos": np.concatenate([np.arange(n) for n in counts] or [np.arange(0)]), "line": hashes.view(np.int64),
-                "n": np.concatenate([run_lengths(np.array([len(x.split()) for x in t]), least) for t in texts] or [np.arange(0)])})
+                "shortest": lengths[:, 0], "longest": lengths[:, 1]})
 
     rows = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).cast("binary").alias("text")) \
         .select("doc.id", "doc.sig", "text")
-    return rows.mapInPandas(run, f"id {rows.schema['id'].dataType.simpleString()}, sig long, pos long, line long, n long") \
-        .select(F.struct("id", "sig").alias("doc"), "pos", "line", "n")
+    return rows.mapInPandas(run, f"id {rows.schema['id'].dataType.simpleString()}, sig long, pos long, line long, shortest long, longest long") \
+        .select(F.struct("id", "sig").alias("doc"), "pos", "line", "shortest", "longest")
 
 
 def _ranked(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -60,15 +69,16 @@ def _ranked(rows: DataFrame, key: list[str]) -> DataFrame:
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 10) -> DataFrame:
     """doc, pos, n: runs of n lines that also begin at an earlier place.
 
-    From each line on, the shortest run that holds `least` words is looked up. Earlier means a
-    smaller id, then a smaller line number; rows without an id come first.
+    Together they cover every line of every repeated run that holds `least` words or more. Earlier
+    means a smaller id, then a smaller line number; rows without an id come first.
     """
     lines = stored(_line_table(docs, id_col, text_col, least), "lines")
-    longest = lines.agg(F.max("n")).first()[0] or 0
+    longest = lines.agg(F.max("longest")).first()[0] or 0
     level = stored(_ranked(lines, ["line"]), "line-level")
     found, size = [], 1
     while size <= longest:
-        here = level.where((F.col("n") >= size) & (F.col("n") < 2 * size))
+        lengths = F.sequence(F.greatest("shortest", F.lit(size)), F.least("longest", F.lit(2 * size - 1)))
+        here = level.where((F.col("longest") >= size) & (F.col("shortest") < 2 * size)).select("doc", "pos", "rank", F.explode(lengths).alias("n"))
         ends = level.select("doc", F.col("pos").alias("end"), F.col("rank").alias("last"))
         found.append(here.withColumn("end", F.col("pos") + F.col("n") - size).join(ends, ["doc", "end"])
                      .select("doc", "pos", "n", "rank", "last"))
@@ -79,7 +89,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         level = stored(_ranked(pairs.withColumnRenamed("rank", "first"), ["first", "second"]), "line-level")
         size *= 2
     if not found:
-        return lines.select("doc", "pos", "n").where("false")
+        return lines.select("doc", "pos", F.col("shortest").alias("n")).where("false")
     runs = stored(reduce(DataFrame.unionByName, found), "line-runs")
     place, key = F.struct("doc", "pos"), ["n", "rank", "last"]
     first = runs.groupBy(*key).agg(F.min(place).alias("kept"), F.count("*").alias("copies")).where("copies > 1")
