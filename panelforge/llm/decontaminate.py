@@ -163,6 +163,7 @@ def run_contaminated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without contaminated ones; rows without an id stay."""
-    found = contaminated(docs, read_table(spark, folder, "benchmark")).select(F.col("id").alias("found_id")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("found_id"), "left_anti")
+    """The documents without contaminated ones. The text decides, so ids may be missing or repeat."""
+    texts = docs.select(F.xxhash64("text").alias("sig"), "text")
+    found = contaminated(texts, read_table(spark, folder, "benchmark"), id_col="sig").select(F.col("id").alias("found_sig")).distinct()
+    return docs.join(found, F.xxhash64("text") == F.col("found_sig"), "left_anti")

@@ -94,6 +94,12 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without those that have a near-duplicate of smaller id; rows without an id stay."""
-    gone = near_duplicates(docs).where("id > component").select(F.col("id").alias("gone_id"))
-    return docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti")
+    """One document of each group of near-duplicates: that of the smallest id, or any if none has an id.
+
+    Groups are formed over hashes of id and text, which every row has, also without an id.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed, "_key").select(F.col("id").alias("_key"), "component").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    kept = keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component").agg(F.min(order).alias("first")).select("first._key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
