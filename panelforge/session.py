@@ -76,6 +76,13 @@ def store_root(spark: SparkSession) -> str:
     return root.rstrip("/") + f"/run-{_RUN_ID}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table once to the shared store and read it back, so that every use sees the same rows."""
+    path = f"{store_root(df.sparkSession)}/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _tag(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:10]
 
