@@ -75,6 +75,27 @@ def run_gics_history(spark: SparkSession, base: str) -> DataFrame:
     return gics_history(Sources(spark, base).comp_gics)
 
 
+def merged_gics_history(domestic: DataFrame, other: DataFrame) -> DataFrame:
+    """One timeline per firm from two GICS files: on each day the domestic code, else the other file's.
+
+    Overlapping spells of one file give way to the one that starts later. Neighbouring spells
+    with equal codes join into one, whichever file they come from.
+    """
+    spells = gics_history(domestic).withColumn("_file", F.lit(0)).unionByName(gics_history(other).withColumn("_file", F.lit(1)))
+    pieces = resolve_overlaps(spells.filter("indthru >= indfrom").withColumn("_from", F.col("indfrom")), ["gvkey"], "indfrom", "indthru",
+                              [F.col("_file"), F.col("_from").desc()])
+    w = Window.partitionBy("gvkey").orderBy("indfrom")
+    joins = (F.lag("gics").over(w) == F.col("gics")) & (F.date_add(F.lag("indthru").over(w), 1) == F.col("indfrom"))
+    runs = pieces.withColumn("_new", F.when(joins, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(w))
+    return runs.groupBy("gvkey", "_run").agg(F.min("indfrom").alias("indfrom"), F.max("indthru").alias("indthru"), F.first("gics").alias("gics")) \
+        .drop("_run")
+
+
+def run_gics_merged_history(spark: SparkSession, base: str) -> DataFrame:
+    src = Sources(spark, base)
+    return merged_gics_history(src.comp_gics, src.comp_gics_global)
+
+
 def comp_sic_history(annual: DataFrame) -> DataFrame:
     """SIC and NAICS from annual filings, valid until the day before the firm's next filing."""
     a = annual.filter((F.col("indfmt") == "INDL") & F.col("datafmt").isin("STD", "HIST_STD")

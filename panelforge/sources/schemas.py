@@ -60,6 +60,7 @@ SCHEMAS: dict[str, StructType] = {
         "gvkey:s datadate:d indfmt:s datafmt:s popsrc:s consol:s curcdq:s fyr:i fyearq:i fqtr:i "
         "cshoq ajexq dpactq " + " ".join(QUARTERLY_FLOWS + QUARTERLY_BALANCE + QUARTERLY_YTD)),
     "comp_gics": _schema("gvkey:s indfrom:d indthru:d gsubind:i"),
+    "comp_gics_global": _schema("gvkey:s indfrom:d indthru:d gsubind:i"),
     "fx_daily": _schema("fromcurd:s tocurd:s datadate:d exratd"),
     "rate_months": _schema("caldt:d t30ret rf"),
 }

@@ -45,6 +45,7 @@ COPY_KEYS: dict[str, list[str]] = {
     "comp_annual": ["gvkey", "datadate", "indfmt", "datafmt", "popsrc", "consol"],
     "comp_quarterly": ["gvkey", "datadate", "indfmt", "datafmt", "popsrc", "consol"],
     "comp_gics": ["gvkey", "indfrom"],
+    "comp_gics_global": ["gvkey", "indfrom"],
     "fx_daily": ["tocurd", "datadate"],
     "rate_months": ["caldt"],
 }
