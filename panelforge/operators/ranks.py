@@ -26,8 +26,9 @@ def distributed_rank(df: DataFrame, by: list[str], value: str | Column, out: str
     spread = F.xxhash64(*[c for c, t in df.dtypes if not t.startswith("map")])
     d = df.withColumn("_x", x)
     order = [F.col("_x").desc() if desc else F.col("_x").asc()]
-    ranged = written(d.where("_x IS NOT NULL").withColumn("_salt", spread).repartitionByRange(*by, *order, "_salt")
-                     .drop("_salt").withColumn("_part", F.spark_partition_id()), "ranges")
+    dealt = written(d.withColumn("_salt", spread).repartitionByRange(*by, *order, "_salt")
+                    .drop("_salt").withColumn("_part", F.spark_partition_id()), "ranges")
+    ranged = dealt.where("_x IS NOT NULL")
     within = Window.partitionBy(*by, "_part").orderBy(*order)
     first, last = (F.max, F.min) if desc else (F.min, F.max)
     edges = ranged.groupBy(*by, "_part", "_x").agg(F.count(F.lit(1)).alias("_c")) \
@@ -51,5 +52,5 @@ def distributed_rank(df: DataFrame, by: list[str], value: str | Column, out: str
     rank = F.when(F.col("_x") == F.col("_first"), F.coalesce("_start", "_before") + 1).otherwise(F.col("_before") + F.col("_r"))
     more = [F.col("_total").alias(count_as)] if count_as else []
     ranked = local.join(edges, same).select(*keep, rank.cast("long").alias(out), *more)
-    unranked = d.where("_x IS NULL").select(*keep, *[F.lit(None).cast("long").alias(c) for c in (out, count_as) if c])
+    unranked = dealt.where("_x IS NULL").select(*keep, *[F.lit(None).cast("long").alias(c) for c in (out, count_as) if c])
     return ranked.unionByName(unranked)

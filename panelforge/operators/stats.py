@@ -128,61 +128,6 @@ def winsorize(df: DataFrame, by: list[str], cols: list[str], lo: float = 0.001,
     return j.select(*keep, *out)
 
 
-def ols_by_group(df: DataFrame, keys: list[str], y: str, xs: list[str], min_n: int = 1,
-                 prefix: str = "b_") -> DataFrame:
-    """OLS with intercept of y on xs for every group, from aggregated cross-products.
-
-    One groupBy collects n and the sums of y, x, x*x and x*y (map-side partial
-    aggregation), so a group is never gathered in one place. The normal equations are
-    solved on the centred moments in column expressions. Output per group: n, the
-    intercept `<prefix>0`, slopes `<prefix>1..k`, the residual sum of squares `sse`;
-    singular or too-small groups get NULL coefficients.
-    """
-    k = len(xs)
-    ok = F.col(y).isNotNull()
-    for x in xs:
-        ok = ok & F.col(x).isNotNull()
-    d = df.filter(ok)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("_sy"), F.sum(F.col(y) * F.col(y)).alias("_syy")]
-    for i, xi in enumerate(xs):
-        aggs += [F.sum(xi).alias(f"_sx{i}"), F.sum(F.col(xi) * F.col(y)).alias(f"_sxy{i}")]
-        for j in range(i, k):
-            aggs.append(F.sum(F.col(xi) * F.col(xs[j])).alias(f"_sxx{i}{j}"))
-    g = d.groupBy(*keys).agg(*aggs)
-    n = F.col("n")
-
-    def cxx(i, j):
-        a, b = min(i, j), max(i, j)
-        return F.col(f"_sxx{a}{b}") - F.col(f"_sx{a}") * F.col(f"_sx{b}") / n
-
-    sxx = [[cxx(i, j) for j in range(k)] for i in range(k)]
-    sxy = [F.col(f"_sxy{i}") - F.col(f"_sx{i}") * F.col("_sy") / n for i in range(k)]
-    g = g.withColumns({f"_c{i}{j}": sxx[i][j] for i in range(k) for j in range(k)})
-    g = g.withColumns({f"_cy{i}": sxy[i] for i in range(k)})
-    g = g.withColumn("_cyy", F.col("_syy") - F.col("_sy") * F.col("_sy") / n)
-    betas = solve_normal_equations([[F.col(f"_c{i}{j}") for j in range(k)] for i in range(k)],
-                                   [F.col(f"_cy{i}") for i in range(k)])
-    enough = n >= F.lit(max(min_n, k + 1))
-    g = g.withColumns({f"{prefix}{i + 1}": F.when(enough, b) for i, b in enumerate(betas)})
-    fitted = sum((F.col(f"{prefix}{i + 1}") * F.col(f"_cy{i}") for i in range(1, k)),
-                 F.col(f"{prefix}1") * F.col("_cy0"))
-    intercept = (F.col("_sy") - sum((F.col(f"{prefix}{i + 1}") * F.col(f"_sx{i}") for i in range(1, k)),
-                                    F.col(f"{prefix}1") * F.col("_sx0"))) / n
-    g = g.withColumn(f"{prefix}0", intercept).withColumn(
-        "sse", F.when(F.col(f"{prefix}1").isNotNull(), F.greatest(F.col("_cyy") - fitted, F.lit(0.0))))
-    return g.select(*keys, "n", f"{prefix}0", *[f"{prefix}{i + 1}" for i in range(k)], "sse")
-
-
-def residuals(df: DataFrame, fit: DataFrame, keys: list[str], y: str, xs: list[str], prefix: str = "b_",
-              out: str = "resid") -> DataFrame:
-    """Rows of df with their group's OLS residual, joining the fitted coefficients back on the keys."""
-    j = df.join(fit, keys)
-    pred = F.col(f"{prefix}0")
-    for i, x in enumerate(xs):
-        pred = pred + F.col(f"{prefix}{i + 1}") * F.col(x)
-    return j.withColumn(out, F.col(y) - pred)
-
-
 def exact_percentiles(df: DataFrame, by: list[str], col: str, ps: list[float], names: list[str],
                       count_as: str | None = "n", accuracy: int = 10000) -> DataFrame:
     """Exact, linearly interpolated percentiles per group without gathering a group in one task.

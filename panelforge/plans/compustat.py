@@ -27,6 +27,9 @@ VALID_PRCSTD = [3, 4, 10]
 FAILURE_REASONS = ["02", "03"]
 FAILURE_RETURN = -0.3
 
+# Dated primary issues per market, and the company header column with the latest one.
+PRIMARY_MARKETS = {"PRIHISTUSA": "priusa", "PRIHISTCAN": "prican", "PRIHISTROW": "prirow"}
+
 
 def index_returns(prices: DataFrame, fx: DataFrame) -> DataFrame:
     """Daily USD and local returns from the total-return index, and the gap to the previous price."""
@@ -122,13 +125,30 @@ def run_classify_exchanges(spark: SparkSession, base: str) -> DataFrame:
     return classify_exchanges(Sources(spark, base).comp_securities)
 
 
+def primary_issue(rows: DataFrame, history: DataFrame, company: DataFrame) -> DataFrame:
+    """Rows with `primary_sec`: 1 if the issue is its firm's primary one in any market on `datadate`.
+
+    A market's dated history decides; the company header only where no spell covers the date.
+    A firm's few spells travel as one array, so no row is multiplied.
+    """
+    spells = history.groupBy("gvkey").agg(F.collect_set(F.struct("item", "itemvalue", "effdate", "thrudate")).alias("_spells"))
+    j = rows.join(spells, "gvkey", "left").join(company.select("gvkey", *PRIMARY_MARKETS.values()), "gvkey", "left")
+    day = F.col("datadate")
+    now = F.filter("_spells", lambda s: (s.effdate <= day) & (s.thrudate.isNull() | (s.thrudate >= day)))
+    j = j.withColumn("_now", F.coalesce(now, F.array().cast("array<struct<item:string,itemvalue:string,effdate:date,thrudate:date>>")))
+    hit = F.exists("_now", lambda s: s.itemvalue == F.col("iid"))
+    for item, header in PRIMARY_MARKETS.items():
+        dated = F.array_contains(F.transform("_now", lambda s: s["item"]), item)
+        hit = hit | (~dated & F.coalesce(F.col(header) == F.col("iid"), F.lit(False)))
+    return j.withColumn("primary_sec", F.coalesce(hit, F.lit(False)).cast("int")).drop("_spells", "_now", *PRIMARY_MARKETS.values())
+
+
 def comp_security_daily(spark: SparkSession, base: str) -> DataFrame:
     """The global daily security file in USD with returns, delistings, exchanges and flags.
 
     Shares are cshoc in millions, else the latest reported shares restated by split
     factors; high and low are void on quote-only (prcstd 5) days; dividends convert at
-    the dividend currency's rate. The primary-issue flag needs the issue history
-    table, which the deliveries lack; the lowest issue id of a firm and country stands in.
+    the dividend currency's rate. The primary-issue flag follows the dated issue history.
     """
     src = Sources(spark, base)
     fx = stored_fx(spark, base)
@@ -168,14 +188,13 @@ def comp_security_daily(spark: SparkSession, base: str) -> DataFrame:
     ex = classify_exchanges(src.comp_securities).select("exchg", "exch_main")
     p = p.join(F.broadcast(ex), "exchg", "left")
     p = excess_returns(p.withColumn("date", F.col("datadate")), src.rate_months, 21.0)
-    prim = (src.comp_securities.groupBy("gvkey", "excntry").agg(F.min("iid").alias("_piid")))
-    p = p.join(prim, ["gvkey", "excntry"], "left")
+    p = primary_issue(p, src.comp_primary, src.comp_company)
     return p.select(
         comp_security_id().alias("id"), "gvkey", "iid", "datadate", month_end("datadate").alias("eom"),
         "excntry", F.col("curcdd").alias("curcd"), "exchg", "tpci",
         F.coalesce(F.col("exch_main"), F.lit(0)).alias("exch_main"),
         (F.col("tpci") == "0").cast("int").alias("common"),
-        (F.col("iid") == F.col("_piid")).cast("int").alias("primary_sec"),
+        "primary_sec",
         (F.col("prcstd") == 4).cast("int").alias("bidask"),
         "fx", "adjfct", "shares", "me", "dolvol", "tvol", "prc", "prc_high", "prc_low", "prc_local",
         "ret", "ret_local", "ret_exc", "ret_lag_dif", "div_tot", "div_cash", "div_spc", "prcstd")
@@ -190,7 +209,7 @@ def run_comp_security_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def comp_security_monthly(daily: DataFrame, rets: DataFrame) -> DataFrame:
-    """Roll the daily file to months: the last valid close, split-adjusted month high and low
+    """Roll the daily file to months: the last valid close, split-adjusted month high and low (closes count too)
     restated at the last day's factor, summed volume and dividends, and monthly returns
     compounded from the return index between month-end closes. `rets` is the delisting series:
     the month in which an issue failed compounds that loss too."""
@@ -199,8 +218,8 @@ def comp_security_monthly(daily: DataFrame, rets: DataFrame) -> DataFrame:
                              "exch_main", "common", "primary_sec", "bidask", "exchg", "tpci", "excntry", "id"),
                     "datadate")
     agg = (daily.groupBy("gvkey", "iid", "eom").agg(
-        F.max(safe_div("prc_high", "adjfct")).alias("_hi"),
-        F.min(safe_div("prc_low", "adjfct")).alias("_lo"),
+        F.max(safe_div(F.greatest("prc_high", "prc"), "adjfct")).alias("_hi"),
+        F.min(safe_div(F.least("prc_low", "prc"), "adjfct")).alias("_lo"),
         F.sum(safe_div("tvol", "adjfct")).alias("_tv"),
         F.sum("dolvol").alias("dolvol"),
         F.sum(safe_div("div_tot", "adjfct")).alias("_dt"),

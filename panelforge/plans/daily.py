@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.dates import month_index
-from ..operators.stats import adjusted_skewness, cross_rank, ols_simple, pos_div, safe_div
+from ..operators.ranks import distributed_rank
+from ..operators.stats import adjusted_skewness, ols_simple, pos_div, safe_div
 from ..session import stored
 from .crsp import rate_months, stored_crsp_daily
 from .us_market import market_returns_daily
@@ -99,10 +100,13 @@ def volume_stats_21d(d: DataFrame) -> DataFrame:
         F.when(ok_tv, F.col("_zero")).alias("_zero"),
         F.when(ok_dv, F.col("_dv")).alias("dolvol_21d"),
         F.when(ok_dv, F.try_divide(F.col("_dvsd"), F.when(F.col("_dv") != 0, F.col("_dv")))).alias("dolvol_var_21d"))
-    rank, n = cross_rank(["eom"], "turnover_21d", desc=True)
-    return (out.withColumn("_rank", rank).withColumn("_nr", n)
-            .withColumn("zero_trades_21d", 21 * F.col("_zero") + F.col("_rank") / F.col("_nr"))
-            .drop("_rank", "_nr", "_zero"))
+    return out
+
+
+def zero_trades_21d(volumes: DataFrame) -> DataFrame:
+    """Share of days without trades, times 21; ties go by the rank of turnover among all securities of the month."""
+    return distributed_rank(volumes, ["eom"], "turnover_21d", "_rank", "_nr", desc=True) \
+        .withColumn("zero_trades_21d", 21 * F.col("_zero") + F.col("_rank") / F.col("_nr"))
 
 
 def run_share_turnover_21d(spark, base):
@@ -116,7 +120,7 @@ def run_dollar_volume_21d(spark, base):
 
 
 def run_zero_trades_21d(spark, base):
-    return volume_stats_21d(daily_base(spark, base)).filter(F.col("zero_trades_21d").isNotNull()) \
+    return zero_trades_21d(volume_stats_21d(daily_base(spark, base))).filter(F.col("zero_trades_21d").isNotNull()) \
         .select("permno", "eom", "zero_trades_21d")
 
 
@@ -193,10 +197,12 @@ def clean_high_low(d: DataFrame, key: str = "id", max_ratio: float = MAX_HIGH_LO
 
 def run_high_low_spread_world_21d(spark: SparkSession, base: str) -> DataFrame:
     """Corwin-Schultz spread and high-low volatility of every security in the world daily panel,
-    on cleaned ranges."""
+    on cleaned ranges of days when its country has a market return."""
+    from .us_market import stored_world_market_returns
     from .world import stored_world_daily
-    d = stored_world_daily(spark, base).select("id", "date", "eom", "prc", "prc_high", "prc_low", "adjfct",
-                                               "bidask", "tvol", "ret")
+    open_days = stored_world_market_returns(spark, base, "d").filter("mkt_vw_exc IS NOT NULL").select("excntry", "date")
+    d = stored_world_daily(spark, base).join(open_days, ["excntry", "date"], "left_semi") \
+        .select("id", "date", "eom", "prc", "prc_high", "prc_low", "adjfct", "bidask", "tvol", "ret")
     return high_low_spread(clean_high_low(d), key="id")
 
 

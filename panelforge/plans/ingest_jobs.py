@@ -14,12 +14,15 @@ from .compustat import stored_index_returns
 def run_ingest_comp_daily(spark: SparkSession, base: str, update: bool = False) -> DataFrame:
     """Load the daily price file with its declared schema, drop exact repeats and store it."""
     path = f"{lasting_root(spark)}/ingest/comp_daily/{_tag(base)}"
-    return ingest_table(read_source(spark, base, "comp_daily"), path, update=update)
+    return ingest_table(read_source(spark, base, "comp_daily", fresh=True), path, update=update)
 
 
 def run_incremental_daily_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Merge yearly deliveries of daily prices into a stored table by (gvkey, iid, datadate)."""
-    raw = read_source(spark, base, "comp_daily")
+    """Merge yearly deliveries of daily prices into a stored table by (gvkey, iid, datadate).
+
+    A later run applies only years that are new or whose rows have changed.
+    """
+    raw = read_source(spark, base, "comp_daily", fresh=True)
     table = MergeTable(spark, f"{lasting_root(spark)}/merge/comp_daily/{_tag(base)}", ["gvkey", "iid", "datadate"])
     merged = table.run(split_by_year(raw, "datadate"))
     return merged.select("gvkey", "iid", "datadate", "prccd", "cshtrd", "curcdd")

@@ -274,7 +274,8 @@ def lag_columns() -> dict[str, Column]:
     cols["ppeinv_gr1a"] = pos_div(delta("ppeinv_x"), at_l1)
     cols["lnoa_gr1a"] = pos_div(delta("lnoa_x"), avg2("at_x"))
     rd = sum(((1 - 0.2 * j) * z(lag("xrd", 12 * j) if j else F.col("xrd")) for j in range(1, 5)), z("xrd"))
-    cols["rd5_at"] = pos_div(rd, "at_x")
+    reported = F.coalesce("xrd", *[lag("xrd", 12 * j) for j in range(1, 5)]).isNotNull()
+    cols["rd5_at"] = F.when(reported, pos_div(rd, "at_x"))
     capx_sale = safe_div("capx", "sale_x")
     prior = (lag(capx_sale, 12) + lag(capx_sale, 24) + lag(capx_sale, 36)) / 3
     cols["capex_abn"] = safe_div(capx_sale, prior) - 1

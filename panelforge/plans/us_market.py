@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from ..functions.dates import month_index
 from ..operators.panel import MonthLag
+from ..operators.ranks import distributed_rank
 from ..operators.stats import adjusted_skewness, exact_percentiles_many, group_percentiles, safe_div, z_rank
 from ..session import stored
 from ..sources.tables import Sources
@@ -125,16 +126,13 @@ def run_winsorize_returns(spark: SparkSession, base: str) -> DataFrame:
 
 def run_cross_section_ranks(spark: SparkSession, base: str) -> DataFrame:
     """Rank and z-rank of market equity within each calendar month."""
-    from ..operators.stats import cross_rank
     m = (Sources(spark, base).crsp_monthly
          .withColumn("me", F.abs("prc") * F.col("shrout") / 1000)
          .withColumn("_m", F.last_day("date")))
-    rank, n = cross_rank(["_m"], "me")
-    m = m.withColumn("rank", rank.cast("int")).withColumn("_n", n)
-    w = Window.partitionBy("_m")
-    z = F.when((F.col("_n") >= 2) & (F.stddev_samp("rank").over(w) > 0),
-               (F.col("rank") - F.avg("rank").over(w)) / F.stddev_samp("rank").over(w))
-    return m.select("permno", "date", "me", "rank", z.alias("z"))
+    m = distributed_rank(m.select("permno", "date", "me", "_m"), ["_m"], "me")
+    months = m.groupBy("_m").agg(F.avg("rank").alias("_mean"), F.stddev_samp("rank").alias("_sd"))
+    z = F.when(F.col("_sd") > 0, (F.col("rank") - F.col("_mean")) / F.col("_sd"))
+    return m.join(months, "_m").select("permno", "date", "me", F.col("rank").cast("int"), z.alias("z"))
 
 
 def run_group_return_moments(spark: SparkSession, base: str) -> DataFrame:

@@ -11,14 +11,15 @@ from .schemas import SCHEMAS
 _SCANS: dict[tuple, DataFrame] = {}
 
 
-def read_source(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_source(spark: SparkSession, base: str, name: str, fmt: str = "parquet", fresh: bool = False) -> DataFrame:
     """Scan `<base>/<name>.<fmt>` with the table's declared schema.
 
     The scan is defined once per session and path (a lazy plan, no data is held), so
-    jobs that use a table several times do not list its files again.
+    jobs that use a table several times do not list its files again. With `fresh` the
+    files are listed anew, for jobs that look for new deliveries.
     """
     key = (id(spark), base.rstrip("/"), name, fmt)
-    if key in _SCANS:
+    if key in _SCANS and not fresh:
         return _SCANS[key]
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     if fmt == "csv":

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelforge.plans.daily_risk import market_days, market_leads_lags, risk_statistics
+from panelforge.plans.daily_risk import market_leads_lags, risk_statistics, risk_sums
 from panelforge.plans.panel_jobs import QMJ_GROWTH, QMJ_PROF, QMJ_SAFETY, quality_minus_junk
 from panelforge.sources.schemas import SCHEMAS
 from panelforge.streaming.monthly_prices import run_stream
@@ -24,17 +24,17 @@ def test_equal_days_give_equal_statistics_in_every_country(spark):
     r = np.random.default_rng(3)
     days = pd.bdate_range("2020-01-01", "2020-03-31")
     n = len(days)
-    m = pd.DataFrame({"date": days.date, "mktrf": r.normal(0, 0.01, n)})
+    m = pd.DataFrame({"date": days.date, "mkt": r.normal(0, 0.01, n)})
     factors = pd.DataFrame({"date": days.date} | {c: r.normal(0, 0.01, n) for c in ("smb_ff", "hml", "smb_hxz", "roe", "inv")})
-    one = pd.DataFrame({"date": days.date, "eom": (days + pd.offsets.MonthEnd(0)).date, "ret_exc": r.normal(0, 0.02, n), "prc": 10.0, "adjfct": 1.0})
-    one["ret_local"] = one.ret_exc
+    one = pd.DataFrame({"date": days.date, "eom": (days + pd.offsets.MonthEnd(0)).date, "ret_exc": r.normal(0, 0.02, n), "prc_adj": 10.0})
+    one = one.assign(ret=one.ret_exc, ret_local=one.ret_exc, vol=100.0, turnover=0.1, dolvol=7.0)
     countries = lambda df: spark.createDataFrame(pd.concat([df.assign(excntry=c) for c in ("USA", "DEU")]))
     both = spark.createDataFrame(pd.concat([one.assign(id=1, excntry="USA"), one.assign(id=300100401, excntry="DEU")]))
     markets = market_leads_lags(countries(m), ("excntry",)).join(countries(factors), ["excntry", "date"])
-    got = risk_statistics(market_days(both, markets)).where("eom = '2020-02-29'").toPandas().set_index("id")
+    got = risk_statistics(risk_sums(both, markets)).where("eom = '2020-02-29'").toPandas().set_index("id")
 
     feb = np.array([d.month == 2 for d in days])
-    y, x = one.ret_exc.to_numpy(), m.mktrf.to_numpy()
+    y, x = one.ret_exc.to_numpy(), m.mkt.to_numpy()
     (_, beta), e = ols(y[feb], x[feb])
     inner = np.flatnonzero(feb)[:-1]  # the month's last day has no next day in it
     c = x[feb] - x[feb].mean()
@@ -44,8 +44,7 @@ def test_equal_days_give_equal_statistics_in_every_country(spark):
             "coskew_21d": (e * c * c).mean() / (np.sqrt((e ** 2).mean()) * (c * c).mean()),
             "beta_dimson_21d": ols(y[inner], x[inner - 1], x[inner], x[inner + 1])[0][1:].sum(),
             "ivol_ff3_21d": np.sqrt((fit3 ** 2).sum() / (feb.sum() - 4))}
-    if down.sum() >= 8:
-        want["betadown_21d"] = ols(y[down], x[down])[0][1]
+    want["betadown_21d"] = ols(y[down], x[down])[0][1]
     for i in (1, 300100401):
         assert got.loc[i, list(want)].to_dict() == pytest.approx(want, rel=1e-8)
 

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from panelforge.operators.joins import interval_join
 from panelforge.plans.compustat import comp_security_monthly, delisting_series
 from panelforge.plans.daily import with_zero_obs
+from panelforge.plans.ingest_jobs import run_incremental_daily_merge
 from panelforge.plans.monthly import implied_dividends
 from panelforge.plans.panel_jobs import firm_age_world
 from panelforge.plans.portfolios import daily_portfolio_returns, formation_panel
+from panelforge.plans.security_months import run_security_flags
 from panelforge.plans.world import stored_world_monthly
 from panelforge.sources.ingest import MergeTable
+from panelforge.sources.schemas import SCHEMAS
 
 from .conftest import data_dir
 
@@ -33,6 +36,35 @@ def test_delivery_ids_stay_text_and_old_deliveries_stay_old(spark):
     assert dict(table.read().collect()) == {"a": 1, "b": 2, "c": 2}
 
 
+def test_a_grown_year_is_applied_again(spark, tmp_path):
+    def row(day, close):
+        known = dict(gvkey="000001", iid="01", datadate=day, prccd=close, cshtrd=5.0, curcdd="USD")
+        return tuple(known.get(f.name) for f in SCHEMAS["comp_daily"])
+
+    def deliver(*rows):
+        spark.createDataFrame(rows, SCHEMAS["comp_daily"]).write.mode("append").parquet(f"{tmp_path}/comp_daily.parquet")
+        return {(r.datadate, r.prccd) for r in run_incremental_daily_merge(spark, str(tmp_path)).collect()}
+
+    first, second, late = row(D(2020, 5, 4), 1.0), row(D(2021, 5, 4), 2.0), row(D(2020, 5, 5), 3.0)
+    assert deliver(first, first, second) == {(D(2020, 5, 4), 1.0), (D(2021, 5, 4), 2.0)}
+    assert deliver(late) == {(D(2020, 5, 4), 1.0), (D(2020, 5, 5), 3.0), (D(2021, 5, 4), 2.0)}
+
+
+def test_deliveries_without_changes_are_not_applied_again(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int")
+    table = MergeTable(spark, tempfile.mkdtemp(prefix="merge-"), ["k"])
+    table.run([("1", rows), ("2", rows.where("false"))])
+    monkeypatch.setattr(table, "apply", lambda *a: pytest.fail("applied again"))
+    assert table.run([("1", rows.orderBy(F.desc("k"))), ("2", rows.where("false"))]).count() == 2
+
+
+def test_global_months_agree_on_the_primary_issue(spark):
+    base, key = data_dir("sf0.01"), ["id", "eom"]
+    panel = stored_world_monthly(spark, base).where("source_crsp = 0").select(*key, "primary_sec")
+    both = panel.join(run_security_flags(spark, base).select(*key, F.col("primary_sec").alias("flag")), key)
+    assert both.count() > 900 and both.where("primary_sec <> flag").count() == 0
+
+
 def test_month_of_a_failure_compounds_its_loss(spark):
     days = [(D(2020, 1, 31), 10.0), (D(2020, 2, 14), 9.0), (D(2020, 2, 28), 8.0), (D(2020, 3, 2), 8.0)]
     rets = spark.createDataFrame([("1", "01", d, p, p, "EUR", p / q - 1, p / q - 1) for (d, p), (_, q) in zip(days[1:], days)]
@@ -43,7 +75,10 @@ def test_month_of_a_failure_compounds_its_loss(spark):
     daily = rets.select("gvkey", "iid", "datadate", F.last_day("datadate").alias("eom"), *[F.lit(1.0).alias(c) for c in columns],
                         F.lit("EUR").alias("curcd"), F.lit(10).alias("prcstd"), F.lit("DEU").alias("excntry"), F.lit("0").alias("tpci"),
                         *[F.lit(1).alias(c) for c in ("exch_main", "common", "primary_sec", "bidask", "exchg", "id")])
-    got = {r.eom: r.ret for r in comp_security_monthly(daily, delisting_series(rets, securities)).collect()}
+    daily = daily.withColumn("prc", F.day("datadate") / 1.0)  # above the reported range, and different each day
+    months = {r.eom: r for r in comp_security_monthly(daily, delisting_series(rets, securities)).collect()}
+    assert (months[D(2020, 2, 29)].prc_high, months[D(2020, 2, 29)].prc_low) == (28.0, 1.0)
+    got = {m: r.ret for m, r in months.items()}
     assert got[D(2020, 1, 31)] is None
     assert got[D(2020, 2, 29)] == pytest.approx(0.8 * 0.7 - 1)
 

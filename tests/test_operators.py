@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from panelforge.operators.joins import expand_validity, interval_join, replicate_rows, resolve_overlaps
 from panelforge.operators.panel import complete_panel, dedup_first, populate_forward, prefer_source
-from panelforge.operators.stats import adjusted_skewness, ols_by_group, residuals, winsorize
+from panelforge.operators.moments import Moments, group_sums, regression
+from panelforge.operators.stats import adjusted_skewness, winsorize
 from panelforge.plans.accounting import point_in_time
 
 D = dt.date
@@ -101,7 +102,7 @@ def test_adjusted_skewness_matches_formula(spark):
     assert const is None
 
 
-def test_group_ols_and_residuals_match_numpy(spark):
+def test_group_regressions_match_numpy(spark):
     rng = np.random.default_rng(7)
     rows = []
     for g in range(4):
@@ -111,16 +112,16 @@ def test_group_ols_and_residuals_match_numpy(spark):
     rows.append((0, None, 1.0, 1.0))  # a missing response drops out of the fit
     rows += [(9, 1.0, 2.0, 2.0), (9, 2.0, 2.0, 2.0), (9, 3.0, 2.0, 2.0)]  # constant regressors: singular
     df = spark.createDataFrame(rows, "g int, y double, x1 double, x2 double")
-    fit = {r.g: r for r in ols_by_group(df, ["g"], "y", ["x1", "x2"]).collect()}
+    m = Moments("m", ["y", "x1", "x2"])
+    fit = {r.g: r for r in regression(group_sums(df, ["g"], [m]), m).collect()}
     for g in range(4):
         a = np.array([[1, r[2], r[3]] for r in rows if r[0] == g and r[1] is not None])
         y = np.array([r[1] for r in rows if r[0] == g and r[1] is not None])
         b = np.linalg.lstsq(a, y, rcond=None)[0]
-        assert [fit[g].b_0, fit[g].b_1, fit[g].b_2] == pytest.approx(list(b), rel=1e-8)
-        assert fit[g].sse == pytest.approx(((y - a @ b) ** 2).sum(), rel=1e-6)
-    assert fit[9].b_1 is None and fit[9].sse is None
-    res = residuals(df.filter("g = 1"), ols_by_group(df, ["g"], "y", ["x1", "x2"]), ["g"], "y", ["x1", "x2"])
-    assert abs(sum(r.resid for r in res.collect())) < 1e-9
+        assert [fit[g].m_b1, fit[g].m_b2] == pytest.approx(list(b[1:]), rel=1e-8)
+        assert fit[g].m_n == len(y)
+        assert fit[g].m_sse == pytest.approx(((y - a @ b) ** 2).sum(), rel=1e-6)
+    assert fit[9].m_b1 is None and fit[9].m_sse is None
 
 
 def test_exact_percentiles_match_numpy_with_and_without_sketch_bracket(spark):

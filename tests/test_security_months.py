@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from panelforge.functions.dates import month_end_from_index
 from panelforge.plans.market_panel import factor_returns, fama_macbeth, forecasts, least_squares, seasonality, sorted_portfolios, yearly_models
-from panelforge.plans.security_months import end_inactive_issues, index_month_returns, month_end_rows, primary_issue, vendor_reconciliation
+from panelforge.plans.compustat import comp_security_monthly, primary_issue
+from panelforge.plans.security_months import end_inactive_issues, index_month_returns, month_end_rows, vendor_reconciliation
 from panelforge.sources.schemas import SCHEMAS
 
 D = dt.date
