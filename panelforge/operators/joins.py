@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..functions.dates import month_index
+
 FAR_FUTURE = "9999-12-31"
 
 
@@ -74,6 +76,34 @@ def interval_join(facts: DataFrame, hist: DataFrame, on: list[tuple[str, str]],
     return out.drop(*[f"_k{i}" for i in range(len(on))], "_hs", "_he", "_hn", "_fn")
 
 
+def asof_join(left: DataFrame, right: DataFrame, keys: list[str], at: str, right_at: str, take: list[str],
+              last: Column, until: Column | None = None) -> DataFrame:
+    """Attach to each left row the latest right row of its keys at or before its date.
+
+    Both sides are stacked, dealt by keys and month, and the right values run forward in a window. Each
+    month begins with the value carried in from before, so a key with a long history or a third of all rows
+    is spread over its months, and right rows are copied once a month instead of once a day. Right rows are
+    unique per keys and date; `last` is the latest left date. A right row ends at `until` (a date of its own,
+    exclusive). Left rows without a match or a key stay, with NULLs.
+    """
+    rows = left.select(F.struct(*left.columns).alias("_left"), *keys, F.col(at).alias("_at"))
+    usable = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*keys, "_at"]])
+    end = until if until is not None else F.lit(None).cast("date")
+    values = right.select(*keys, F.col(right_at).alias("_at"), F.struct(*take, end.alias("_until")).alias("_value")).filter(usable) \
+        .withColumn("_month", month_index("_at"))
+    monthly = values.groupBy(*keys, "_month").agg(F.max_by("_value", "_at").alias("_value"))
+    following = F.lead("_month").over(Window.partitionBy(*keys).orderBy("_month"))
+    stop = F.least(F.coalesce(following, month_index(last)), F.coalesce(month_index(F.col("_value._until")), F.lit(1 << 30)))
+    carried = monthly.withColumn("_stop", stop).filter(F.col("_stop") > F.col("_month")) \
+        .select(*keys, F.lit(None).cast("date").alias("_at"), "_value", F.explode(F.sequence(F.col("_month") + 1, "_stop")).alias("_month"))
+    stacked = rows.filter(usable).withColumn("_month", month_index("_at")).unionByName(values.unionByName(carried), allowMissingColumns=True)
+    w = Window.partitionBy(*keys, "_month").orderBy(F.asc_nulls_first("_at"), F.col("_left").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = stacked.withColumn("_value", F.last("_value", ignorenulls=True).over(w)).filter(F.col("_left").isNotNull())
+    valid = F.col("_value._until").isNull() | (F.col("_at") < F.col("_value._until"))
+    found = found.select("_left", F.when(valid, F.col("_value")).alias("_value"))
+    return found.unionByName(rows.filter(~usable).select("_left"), allowMissingColumns=True).select("_left.*", *[F.col(f"_value.{c}") for c in take])
+
+
 def expand_validity(right: DataFrame, keys: list[str], date: str, horizon: Column,
                     until: Column | None = None, out: str = "date") -> DataFrame:
     """One row per key and calendar day on which a right row is the latest one.

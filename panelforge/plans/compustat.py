@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.dates import month_end, month_index
+from ..functions.dates import month_end, month_index, period_gap, shift_date
 from ..functions.ids import comp_security_id
-from ..operators.joins import expand_validity
+from ..operators.joins import asof_join
 from ..operators.panel import dedup_first
 from ..operators.stats import safe_div
 from ..session import stored
 from ..sources.tables import Sources
 from .crsp import dealer_volume, excess_returns
-from .fx import stored_fx, with_fx
+from .fx import latest_date, stored_fx, with_fx
 
 # Exchanges never treated as main exchanges (over-the-counter, grey and similar venues).
 SPECIAL_EXCHANGES = [0, 1, 2, 3, 4, 15, 16, 17, 18, 21, 13, 19, 20, 127, 150, 157, 229, 263, 269, 281, 283,
@@ -42,7 +42,7 @@ def index_returns(prices: DataFrame, fx: DataFrame) -> DataFrame:
     ret_local = F.when(F.col("curcdd") != F.lag("curcdd").over(w), ret) \
         .otherwise(safe_div("ri_local", F.lag("ri_local").over(w)) - 1)
     return p.withColumns({"ret": ret, "ret_local": ret_local,
-                          "ret_lag_dif": F.datediff("datadate", F.lag("datadate").over(w)).cast("int")})
+                          "ret_lag_dif": period_gap(F.lag("datadate").over(w), "datadate").cast("int")})
 
 
 def stored_index_returns(spark: SparkSession, base: str) -> DataFrame:
@@ -98,18 +98,17 @@ def share_reports(src: Sources) -> DataFrame:
                        ).drop("_pri")
 
 
-def firm_shares(src: Sources) -> DataFrame:
-    """Daily validity of each share report: until the next report or the month end 12 months on."""
+def with_firm_shares(df: DataFrame, src: Sources) -> DataFrame:
+    """Add the latest share report (`csho_fund`, `ajex_fund`) at each row's `datadate`, for up to the month end 12 months on."""
     rep = share_reports(src).withColumnRenamed("datadate", "rdate")
-    until = F.last_day(F.add_months("rdate", 12))
-    return expand_validity(rep, ["gvkey"], "rdate", F.date_sub(until, 1), until=until, out="datadate") \
-        .select("gvkey", "datadate", "csho_fund", "ajex_fund")
+    last = F.greatest(*[F.lit(latest_date(src.raw(t), "datadate")) for t in ("comp_daily", "comp_monthly")])
+    return asof_join(df, rep, ["gvkey"], "datadate", "rdate", ["csho_fund", "ajex_fund"], last, shift_date("rdate", 12, align="end"))
 
 
 def run_firm_shares_asof(spark: SparkSession, base: str) -> DataFrame:
     src = Sources(spark, base)
     days = src.comp_daily.select("gvkey", "datadate").distinct()
-    return days.join(firm_shares(src), ["gvkey", "datadate"], "left") \
+    return with_firm_shares(days, src) \
         .select("gvkey", "datadate", "csho_fund", "ajex_fund")
 
 
@@ -153,7 +152,7 @@ def comp_security_daily(spark: SparkSession, base: str) -> DataFrame:
     src = Sources(spark, base)
     fx = stored_fx(spark, base)
     p = src.comp_daily
-    p = p.join(firm_shares(src), ["gvkey", "datadate"], "left")
+    p = with_firm_shares(p, src)
     q = F.coalesce("qunit", F.lit(1.0))
     p = p.withColumns({
         "prc_local": F.col("prccd") / q,
@@ -243,7 +242,7 @@ def comp_security_monthly(daily: DataFrame, rets: DataFrame) -> DataFrame:
     rl = rl.select("gvkey", "iid", "eom", ret.alias("ret"),
                    F.when(F.col("curcdd") != F.lag("curcdd").over(w), ret)
                    .otherwise(safe_div("ri_local", F.lag("ri_local").over(w)) * left - 1).alias("ret_local"),
-                   (month_index("eom") - month_index(F.lag("eom").over(w))).cast("int").alias("ret_lag_dif"))
+                   period_gap(F.lag("eom").over(w), "eom", "month").cast("int").alias("ret_lag_dif"))
     return m.join(rl, ["gvkey", "iid", "eom"], "left")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.dates import month_index
+from ..operators.joins import filter_by_keys
 from ..operators.ranks import distributed_rank
 from ..operators.stats import adjusted_skewness, ols_simple, pos_div, safe_div
 from ..session import stored
@@ -201,7 +202,7 @@ def run_high_low_spread_world_21d(spark: SparkSession, base: str) -> DataFrame:
     from .us_market import stored_world_market_returns
     from .world import stored_world_daily
     open_days = stored_world_market_returns(spark, base, "d").filter("mkt_vw_exc IS NOT NULL").select("excntry", "date")
-    d = stored_world_daily(spark, base).join(open_days, ["excntry", "date"], "left_semi") \
+    d = filter_by_keys(stored_world_daily(spark, base), open_days, ["excntry", "date"]) \
         .select("id", "date", "eom", "prc", "prc_high", "prc_low", "adjfct", "bidask", "tvol", "ret")
     return high_low_spread(clean_high_low(d), key="id")
 

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import expand_validity
+from ..operators.joins import asof_join, expand_validity
 from ..operators.stats import safe_div
 from ..session import stored
 from ..sources.tables import Sources
@@ -28,15 +28,12 @@ def quote_rates(fx_daily: DataFrame) -> DataFrame:
             .dropDuplicates(["curcdd", "qdate"]))
 
 
-def daily_rates(fx_daily: DataFrame, horizon=None) -> DataFrame:
+def daily_rates(fx_daily: DataFrame) -> DataFrame:
     """One row per currency and calendar day covered by a quote.
 
-    Each rate holds from its quote date to the day before the next one. The last rate
-    covers its own day only, unless `horizon` (a date) extends it to that day.
+    Each rate holds from its quote date to the day before the next one, the last one for its own day only.
     """
-    q = quote_rates(fx_daily)
-    h = F.col("qdate") if horizon is None else F.greatest(F.col("qdate"), F.lit(horizon).cast("date"))
-    return expand_validity(q, ["curcdd"], "qdate", h, out="date").select("curcdd", "date", "fx")
+    return expand_validity(quote_rates(fx_daily), ["curcdd"], "qdate", F.col("qdate"), out="date").select("curcdd", "date", "fx")
 
 
 def stored_fx(spark: SparkSession, base: str) -> DataFrame:
@@ -60,16 +57,11 @@ def latest_date(df: DataFrame, col: str) -> _dt.date | None:
     return df.agg(F.max(col)).first()[0]
 
 
-def asof_rates(spark: SparkSession, base: str, horizon) -> DataFrame:
-    """Daily rates where the last quote of a currency stays valid up to `horizon`."""
-    return daily_rates(Sources(spark, base).fx_daily, horizon)
-
-
 def run_asof_fx_prices(spark: SparkSession, base: str) -> DataFrame:
     """Each daily global close in US dollars at the latest rate on or before its date."""
     src = Sources(spark, base)
     px = src.comp_daily.select("gvkey", "iid", "datadate", "curcdd", "prccd", "qunit")
-    rates = asof_rates(spark, base, latest_date(src.raw("comp_daily"), "datadate"))
-    j = with_fx(px, rates, "curcdd", "datadate")
+    last = F.lit(latest_date(src.raw("comp_daily"), "datadate"))
+    j = asof_join(px, quote_rates(src.fx_daily), ["curcdd"], "datadate", "qdate", ["fx"], last)
     return j.select("gvkey", "iid", "datadate", "fx",
                     (safe_div("prccd", F.coalesce("qunit", F.lit(1.0))) * F.col("fx")).alias("prc_usd"))

@@ -87,22 +87,22 @@ def _tag(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:10]
 
 
-def stored(spark: SparkSession, name: str, source: str, build, partition_by=None) -> DataFrame:
+def stored(spark: SparkSession, name: str, source: str, build, write=None) -> DataFrame:
     """Build a table once per session and source folder, write it as Parquet and read it back.
 
     Reading the written table back cuts the lineage, so later jobs that reuse the table
     start from files on the shared store rather than recomputing (or losing) it when an
-    executor goes away.
+    executor goes away. `write` (table, path) may store it in another way and return what it stored.
     """
     key = (id(spark), name, os.path.abspath(source) if "://" not in source else source)
     if key in _STORED:
         return _STORED[key]
     path = f"{store_root(spark)}/{name}/{_tag(*map(str, key[1:]))}"
     df = build()
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    out = spark.read.parquet(path)
+    if write:
+        out = write(df, path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+        out = spark.read.parquet(path)
     _STORED[key] = out
     return out

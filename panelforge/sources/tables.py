@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ def read_source(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
         df = reader.option("header", "true").csv(f"{base}/{name}.csv")
     else:
         df = reader.format(fmt).load(f"{base}/{name}.{fmt}")
+    if name not in SCHEMAS:
+        df = normalize_types(df)
     _SCANS[key] = df
     return df
 
@@ -99,13 +103,15 @@ def normalize_types(df: DataFrame) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
-def write_panel(df: DataFrame, path: str, keys: list[str], date: str, mode: str = "overwrite") -> None:
-    """Store a panel as Parquet partitioned by year and ordered by its keys within files.
+def write_panel(df: DataFrame, path: str, keys: list[str], date: str, buckets: int | None = None) -> DataFrame:
+    """Store a panel at a new `path`, bucketed by its keys and ordered by keys and date within files.
 
-    A range repartition on (year, keys) spreads even a very large year over several
-    tasks and files; the sort within partitions gives tight Parquet min/max statistics
-    for key and date filters.
+    The returned table can be joined or grouped on the keys without a shuffle. `buckets` defaults to the
+    session's shuffle partitions; two tables join without one if they have equally many.
     """
-    out = df.withColumn("year", F.year(date))
-    (out.repartitionByRange("year", *keys).sortWithinPartitions("year", *keys, date)
-     .write.mode(mode).partitionBy("year").parquet(path))
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = "panel_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+    (df.repartition(n, *keys).write.format("parquet").bucketBy(n, *keys).sortBy(*keys, date)
+     .option("path", path).saveAsTable(table))
+    return spark.table(table)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelforge.operators.joins import expand_validity, interval_join, replicate_rows, resolve_overlaps
+from panelforge.operators.joins import asof_join, expand_validity, interval_join, replicate_rows, resolve_overlaps
 from panelforge.operators.panel import complete_panel, dedup_first, populate_forward, prefer_source
 from panelforge.operators.moments import Moments, group_sums, regression
 from panelforge.operators.stats import adjusted_skewness, winsorize
@@ -37,6 +38,20 @@ def test_replicate_rows_skips_zero_negative_and_null(spark):
     assert got == [(1, 1), (1, 2), (1, 3)]
 
 
+def test_asof_join_equals_pandas_merge_asof(spark):
+    r = np.random.default_rng(6)
+    day = lambda n: pd.Timestamp("2019-01-01") + pd.to_timedelta(n, "D")
+    left = pd.DataFrame({"k": r.choice(["a", "b", "c", "none"], 800), "d": day(r.integers(0, 900, 800)), "i": range(800)}).sort_values("d")
+    right = pd.DataFrame({"k": r.choice(["a", "b", "c"], 60), "e": day(r.integers(-100, 700, 60)), "v": range(60)}).drop_duplicates(["k", "e"]).sort_values("e")
+    sides = [spark.createDataFrame(x.astype({c: str})).withColumn(c, F.to_date(c)) for x, c in ((left, "d"), (right, "e"))]
+    sides[0] = sides[0].unionByName(spark.createDataFrame([(None, D(2020, 1, 1), -1), ("a", None, -2)], "k string, d date, i long"))
+    last = F.lit(D(2021, 12, 31))
+    for until, tolerance in ((None, None), (F.date_add("e", 90), pd.Timedelta(89, "D"))):
+        got = {x.i: x.v for x in asof_join(*sides, ["k"], "d", "e", ["v"], last, until).collect()}
+        want = pd.merge_asof(left, right, left_on="d", right_on="e", by="k", tolerance=tolerance)
+        assert got == {i: None if np.isnan(v) else v for i, v in zip(want.i, want.v)} | {-1: None, -2: None}
+
+
 def test_expand_validity_covers_until_next_row_and_last_row_only_its_day(spark):
     df = spark.createDataFrame([("X", D(2020, 1, 1), 1.0), ("X", D(2020, 1, 4), 2.0)], "c string, d date, v double")
     got = sorted((r.date, r.v) for r in expand_validity(df, ["c"], "d", F.col("d"), out="date").collect())
@@ -151,9 +166,11 @@ def test_normalize_types_write_panel_and_min_obs(spark):
     assert dict(n.dtypes) == {"gvkey": "string", "permno": "bigint", "datadate": "date", "x": "double"}
     assert sorted(r.gvkey for r in n.collect()) == ["000022", "001004", "001004"]
     path = tempfile.mkdtemp(prefix="panel-") + "/out"
-    write_panel(n, path, ["gvkey"], "datadate")
-    back = spark.read.parquet(path)
-    assert back.count() == 3 and sorted(r.year for r in back.select("year").distinct().collect()) == [2020, 2021]
+    stored = write_panel(n, path, ["gvkey"], "datadate")
+    assert sorted(spark.read.parquet(path).collect()) == sorted(stored.collect()) == sorted(n.collect())
+    other = write_panel(n.withColumnRenamed("x", "y"), path + "2", ["gvkey"], "datadate")
+    plan = stored.hint("merge").join(other, "gvkey").groupBy("gvkey").count()._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan  # already dealt by the key
     kept = require_min_obs(n, ["gvkey"], "x", 1).collect()
     assert len(kept) == 3
     assert require_min_obs(n, ["gvkey"], "x", 2).count() == 0
