@@ -9,20 +9,21 @@ a word's count over its pieces in proportion to the segmentations that use them.
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.llm.common import read_table, stored
 
-_LETTERS = re.compile(r"[^\W\d_]+")
-#: Longer letter runs are scored in parts of this length, so probabilities stay within a double.
+_LETTERS = regex.compile(r"\p{L}+")
+#: Letters that one forward pass covers, so that probabilities stay within a double. Longer runs take several
+#: passes, each of which begins with the scaled result of the last.
 PART = 40
 #: Words whose scores a task remembers, and characters of text that it looks at together.
 _REMEMBERED, _TOGETHER = 400_000, 4_000_000
@@ -30,7 +31,7 @@ _CHUNK = 4096
 
 
 def parts_of(word: str) -> list[str]:
-    """Letter runs of a word, long ones in parts."""
+    """Letter runs of a word as the model learns from them: long ones in parts."""
     return [w[i:i + PART] for w in _LETTERS.findall(word) for i in range(0, len(w), PART)]
 
 
@@ -89,12 +90,19 @@ class PieceModel:
             arcs.append((word[at[hit]], start, start + n, piece))
         return tuple(np.concatenate(x) for x in zip(*arcs))
 
-    def _forward(self, words: list[str], arcs: tuple[np.ndarray, ...], back: bool = False) -> np.ndarray:
-        """Probability of each prefix (or of the rest from each place on) of each word, over all segmentations."""
+    def _forward(self, words: list[str], arcs: tuple[np.ndarray, ...], back: bool = False, known: np.ndarray | None = None) -> np.ndarray:
+        """Probability of each prefix (or of the rest from each place on) of each word, over all segmentations.
+
+        `known` gives the values of the first places, which are then not computed.
+        """
         word, start, end, piece = arcs
         ends = np.array([len(w) for w in words])
         out = np.zeros((len(words), ends.max(initial=0) + 1, len(self.langs)))
-        out[np.arange(len(words)), ends if back else 0] = 1
+        if known is None:
+            out[np.arange(len(words)), ends if back else 0] = 1
+        else:
+            out[:, :known.shape[1]] = known
+            word, start, end, piece = (x[end >= known.shape[1]] for x in arcs)
         to, source = (start, end) if back else (end, start)
         order = np.argsort(to.astype(np.uint8), kind="stable")
         edges = np.searchsorted(to[order], np.arange(out.shape[1] + 1))
@@ -109,11 +117,35 @@ class PieceModel:
     def log_probabilities(self, words: list[str]) -> np.ndarray:
         """A row for each word, a column for each language."""
         out = np.zeros((len(words), len(self.langs)))
-        order = np.argsort([len(w) for w in words], kind="stable")
-        for a in range(0, len(words), _CHUNK):  # words of like length, so few that their tables stay in the cache
+        lengths = np.array([len(w) for w in words], int)
+        order = np.argsort(lengths, kind="stable")
+        order, long = np.split(order, [np.count_nonzero(lengths <= PART)])
+        for a in range(0, len(order), _CHUNK):  # words of like length, so few that their tables stay in the cache
             part = [words[i] for i in order[a:a + _CHUNK]]
             ahead = self._forward(part, self._arcs(part))
             out[order[a:a + _CHUNK]] = np.log(ahead[np.arange(len(part)), [len(w) for w in part]])
+        for a in range(0, len(long), _CHUNK):
+            out[long[a:a + _CHUNK]] = self._long_words([words[i] for i in long[a:a + _CHUNK]])
+        return out
+
+    def _long_words(self, words: list[str]) -> np.ndarray:
+        """The same for words of over PART letters, a few letters of all of them at a time.
+
+        A step needs the prefixes that a piece can reach back to. They are scaled to 1 after each step.
+        """
+        out, step, at = np.zeros((len(words), len(self.langs))), max(8, PART - self.longest), 0
+        alive, known = np.arange(len(words)), np.ones((len(words), 1, len(self.langs)))
+        while len(alive):
+            back = known.shape[1] - 1
+            part = [words[i][at - back:at + step] for i in alive]
+            ahead = self._forward(part, self._arcs(part), known=known)
+            lengths, at = np.array([len(w) for w in part]), at + step
+            done = np.array([len(words[i]) <= at for i in alive])
+            out[alive[done]] += np.log(ahead[done, lengths[done]])
+            known = ahead[~done, max(0, back + step - self.longest):back + step + 1]
+            alive, scale = alive[~done], known.max(axis=1, initial=0)
+            out[alive] += np.log(scale)
+            known = known / scale[:, None]
         return out
 
     def expected_counts(self, words: list[str], counts: np.ndarray) -> np.ndarray:
@@ -181,7 +213,7 @@ class _WordScores:
             self.place, self.used = {}, 0
             if len(new) > len(self.table):
                 self.table = np.zeros((len(new), self.table.shape[1]))
-        parts = [parts_of(w) for w in new]
+        parts = [_LETTERS.findall(w) for w in new]
         flat, owner = [p for x in parts for p in x], np.arange(len(new)).repeat([len(x) for x in parts])
         once = {p: i for i, p in enumerate(dict.fromkeys(flat))}
         scores = np.column_stack([self.model.log_probabilities(list(once)), np.ones(len(once))])[[once[p] for p in flat]]

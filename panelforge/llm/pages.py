@@ -3,8 +3,8 @@
 Pages of one host share a layout. Their element trees are merged: a node is a path of elements
 with their classes. A node whose text differs from page to page holds content; one that says the
 same everywhere, such as a menu or a notice, is layout. Entropy measures that. Branches of low
-importance are removed from each page, and so are those that HTML itself or a telling class name
-declares to be no content.
+importance are removed from each page, and so are those that HTML itself declares to be no content.
+A telling class name is a hint: it counts for what surrounds an article, never for what holds one.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data",
            "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _NO_CONTENT = _RAW | {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "svg", "object", "canvas", "audio", "video"}
 _ARTICLE = {"article", "main"}
+#: Elements whose own class names say nothing about being content.
+_WHOLE = _ARTICLE | {"html", "body"}
+#: What is known of a block: no content, an article inside an element with a telling name, nothing, an article.
+_NONE, _HINTED, _OPEN, _DECLARED = -2, -1, 0, 1
 #: Words in class names, ids and roles that mark what surrounds an article.
 _NO_CONTENT_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
                      "cookies", "consent", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
@@ -42,34 +46,40 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 
 @dataclass
 class Block:
-    """Text of one block, the path of its elements, and whether HTML declares it content."""
+    """Text of one block, the path of its elements, and what HTML declares it to be."""
 
     path: str
     text: str
-    declared: bool
+    kind: int
+
+    @property
+    def declared(self) -> bool:
+        return self.kind == _DECLARED
 
 
 #: Start tags that a task has met, since sites repeat them on every page.
-_MET: dict[tuple, tuple[str, str, bool | None]] = {}
+_MET: dict[tuple, tuple[str, str, int, bool]] = {}
 
 
-def _element(tag: str, attributes: str, around: bool | None) -> tuple[str, str, bool | None]:
-    """An element, its name in paths, and whether it is declared content (True), no content (False) or neither.
+def _element(tag: str, attributes: str, around: int, named: bool) -> tuple[str, str, int, bool]:
+    """An element, its name in paths, what it is declared to be, and whether only class names make it no content.
 
-    `around` says the same of the element that it stands in.
+    `around` and `named` say the same of the element that it stands in.
     """
-    key = tag, attributes, around
+    key = tag, attributes, around, named
     if key in _MET:
         return _MET[key]
     if len(_MET) > 10_000:
         _MET.clear()
     names = " ".join(x.strip("\"'") for x in _CLASS.findall(attributes)).lower()
     words = {*re.split(r"[^a-z]+", names), *re.sub("[-_]", "", names).split()}
-    if around is False or tag in _NO_CONTENT or words & _NO_CONTENT_NAMES or tag == "header" and not around:
-        around = False
+    if tag in _NO_CONTENT or tag == "header" and around != _DECLARED or around == _NONE and not named:
+        around, named = _NONE, False
     elif tag in _ARTICLE:
-        around = True
-    _MET[key] = tag, f"{tag}.{names}" if names else tag, around
+        around, named = _HINTED if named else _DECLARED, named
+    elif around != _NONE and tag not in _WHOLE and words & _NO_CONTENT_NAMES:
+        around, named = _NONE, around == _OPEN
+    _MET[key] = tag, f"{tag}.{names}" if names else tag, around, named
     return _MET[key]
 
 
@@ -78,15 +88,15 @@ def blocks_of(page: str | None) -> Iterator[Block]:
 
     Empty blocks and those in elements declared to be no content are left out.
     """
-    stack: list[tuple[str, str, bool | None]] = []  # element, its name in the path, declared content
+    stack: list[tuple[str, str, int, bool]] = []  # as _element gives them
     text: list[str] = []
 
     def flush() -> Iterator[Block]:
-        declared = stack[-1][2] if stack else None
-        joined = "" if declared is False else " ".join(html.unescape("".join(text)).split())
+        kind = stack[-1][2] if stack else _OPEN
+        joined = "" if kind == _NONE else " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            yield Block("/".join(s[1] for s in stack if s[0] not in _INLINE), joined, bool(declared))
+            yield Block("/".join(s[1] for s in stack if s[0] not in _INLINE), joined, kind)
 
     at, page = 0, page or ""
     while m := _PART.match(page, at):
@@ -114,7 +124,7 @@ def blocks_of(page: str | None) -> Iterator[Block]:
                 while stack and stack[-1][0] in _INLINE | {"p"} | _CLOSES.get(tag, set()):
                     stack.pop()
             if not m[3].endswith("/") or tag in _INLINE:
-                stack.append(_element(tag, m[3], stack[-1][2] if stack else None))
+                stack.append(_element(tag, m[3], *(stack[-1][2:] if stack else (_OPEN, False))))
         elif tag not in _INLINE:
             yield from flush()
     yield from flush()
@@ -153,29 +163,36 @@ def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "htm
 def main_text(page: str | None, layout: set[str]) -> str:
     """Content blocks joined by line ends. `layout` holds the paths of unimportant nodes.
 
-    A declared article is the content; on a page without one everything undeclared is. Branches of
-    the layout are taken out of either.
+    A declared article is the content, with a first-level heading right before it; else an article inside
+    an element with a telling class name; on a page without either everything undeclared is. Branches of the
+    layout are taken out.
     """
     blocks = list(blocks_of(page))
-    blocks = [b for b in blocks if b.declared] or blocks
-    inside = lambda path: any(path == x or path.startswith(x + "/") for x in layout)
-    return "\n".join(b.text for b in blocks if not inside(b.path))
+    for kind in (_DECLARED, _HINTED):
+        first = next((i for i, b in enumerate(blocks) if b.kind == kind), None)
+        if first is not None:
+            headed = first > 0 and blocks[first - 1].kind == _OPEN and blocks[first - 1].path.rpartition("/")[2].split(".")[0] == "h1"
+            blocks = blocks[first - 1:first] * headed + [b for b in blocks if b.kind == kind]
+            break
+    return "\n".join(b.text for b in blocks if b.path not in layout)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                 least_importance: float = 0.3, least_pages: int = 5) -> DataFrame:
+                 least_importance: float = 0.3, many_pages: int = 5) -> DataFrame:
     """id, url, text for every row; a page without content, or a null one, has an empty text.
 
-    A node is layout if at least `least_pages` pages of its host show it with less than
-    `least_importance`. Inside declared articles a third of that is asked, and articles that
-    differ: where a site repeats whole articles, low entropy says nothing about their parts. Rows
-    without a host form a site of their own.
+    A node is layout if `many_pages` or more pages of its host show it with less than `least_importance`,
+    or fewer (but at least two) that all say the same there. Inside declared articles a third of that
+    importance and many pages are asked. Either way other nodes must differ: where a site repeats whole
+    pages, low entropy says nothing about their parts. Rows without a host form a site of their own.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
     site = Window.partitionBy("host", "declared")
-    least = F.when(~F.col("declared"), least_importance).when(F.max("importance").over(site) > 0.5, least_importance / 3).otherwise(0.0)
-    layout = stored(node_importance(pages, url_col, html_col).withColumn("least", least)
-                    .where((F.col("pages") >= least_pages) & (F.col("importance") < F.col("least")))
+    many, differ = F.col("pages") >= many_pages, F.max(F.when(F.col("pages") > 1, F.col("importance"))).over(Window.partitionBy("host")) > 0.5
+    differ = F.when(F.col("declared"), F.max("importance").over(site) > 0.5).otherwise(differ | many)
+    least = F.when(F.col("declared"), F.when(many, least_importance / 3)).otherwise(F.when(many, least_importance).otherwise(1e-9))
+    layout = stored(node_importance(pages, url_col, html_col).withColumn("least", F.when(differ, least))
+                    .where((F.col("pages") > 1) & (F.col("importance") < F.col("least")))
                     .groupBy("host").agg(F.collect_list("path").alias("layout")), "layout")
 
     @F.pandas_udf("string")
