@@ -173,11 +173,15 @@ def point_in_time(df: DataFrame, keys: list[str], date: str = "datadate",
     return r.withColumn(out, month_end_from_index("_mi")).drop("_a", "_b", "_mi")
 
 
+def public_accounts(annual: DataFrame) -> DataFrame:
+    """Assets and sales at each month end at which they are the firm's latest public ones."""
+    a = choose_format(candidate_statements(annual)).select("gvkey", "datadate", "at", "sale")
+    return point_in_time(a, ["gvkey"]).select("gvkey", "public_date", "datadate", "at", "sale")
+
+
 def run_point_in_time_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Annual statements made usable from four months after fiscal year end for up to 18 months."""
-    a = annual_statements(Sources(spark, base)).select("gvkey", "datadate", "at", "sale")
-    p = point_in_time(a, ["gvkey"])
-    return p.select("gvkey", "public_date", "datadate", "at", "sale")
+    return public_accounts(Sources(spark, base).raw("comp_annual"))
 
 
 def annual_grid(a: DataFrame) -> DataFrame:

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ..session import _tag, lasting_root
+from ..session import _tag, lasting_root, store_root, written
+from ..sources.increments import KeyedResult
 from ..sources.ingest import MergeTable, ingest_table, split_by_year
 from ..sources.tables import Sources, read_source
+from .accounting import public_accounts
 from .compustat import stored_index_returns
+from .fx import stored_fx, with_fx
 
 
 def run_ingest_comp_daily(spark: SparkSession, base: str, update: bool = False) -> DataFrame:
@@ -28,6 +34,53 @@ def run_incremental_daily_merge(spark: SparkSession, base: str) -> DataFrame:
     return merged.select("gvkey", "iid", "datadate", "prccd", "cshtrd", "curcdd")
 
 
+def run_updated_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Point-in-time accounts kept from run to run: only firms with new or changed statements are computed again."""
+    source = read_source(spark, base, "comp_annual", fresh=True)
+    accounts = KeyedResult(spark, f"{lasting_root(spark)}/accounts/{_tag(base)}", ["gvkey"], public_accounts)
+    return accounts.refresh(source)
+
+
+#: Checks of a day's price row, by name. A comparison with a missing value never fails.
+PRICE_CHECKS = {
+    "price": "prccd IS NULL OR prccd <= 0",
+    "currency": "curcdd IS NULL",
+    "rate": "curcdd IS NOT NULL AND _fx IS NULL",
+    "factor": "ajexdi IS NULL OR trfd IS NULL OR ajexdi <= 0 OR trfd <= 0",
+    "unit": "qunit <= 0",
+    "range": "prchd < prcld",
+    "outside": "prchd >= prcld AND (prccd < prcld OR prccd > prchd)",
+    "reversal": "(_r > 3 OR _next > 3) AND (1 + _r) * (1 + _next) - 1 < 0.5",
+}
+
+
+def audited_prices(prices: DataFrame, rates: DataFrame, returns: DataFrame) -> DataFrame:
+    """Price rows with `failed`: the names of the checks that each one fails.
+
+    A reversal is a jump of over 300% that the next day takes back, or that takes back a fall.
+    """
+    issue = Window.partitionBy("gvkey", "iid").orderBy("datadate")
+    moves = returns.select("gvkey", "iid", "datadate", F.col("ret_local").alias("_r"), F.lead("ret_local").over(issue).alias("_next"))
+    p = with_fx(prices, rates, "curcdd", "datadate", "_fx").join(moves, ["gvkey", "iid", "datadate"], "left")
+    checks = F.array(*[F.when(F.expr(rule), F.lit(name)) for name, rule in PRICE_CHECKS.items()])
+    return p.withColumn("failed", F.array_compact(checks)).drop("_fx", "_r", "_next")
+
+
+def run_daily_price_audit(spark: SparkSession, base: str) -> DataFrame:
+    """One row for each failed check of a delivered price.
+
+    The rows go to a quarantine table, the others to a clean one, and a small report counts failures by
+    check and exchange; all three lie in the run's store folder.
+    """
+    src, root = Sources(spark, base), f"{store_root(spark)}/price-audit/{_tag(base)}-{uuid.uuid4().hex[:8]}"
+    rows = written(audited_prices(src.comp_daily, stored_fx(spark, base), stored_index_returns(spark, base)), "audited-prices")
+    rows.filter("size(failed) = 0").drop("failed").write.parquet(f"{root}/clean")
+    rows.filter("size(failed) > 0").write.parquet(f"{root}/quarantine")
+    failures = spark.read.parquet(f"{root}/quarantine").withColumn("check", F.explode("failed"))
+    failures.groupBy("check", "exchg").agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{root}/report")
+    return failures.select("gvkey", "iid", "datadate", "check", "prccd", "curcdd")
+
+
 def approx_distinct_issues(prices: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
     """Distinct issues per exchange and year: a HyperLogLog estimate, made exact for small groups.
 

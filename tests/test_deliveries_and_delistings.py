@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from panelforge.operators.joins import interval_join
 from panelforge.plans.compustat import comp_security_monthly, delisting_series
 from panelforge.plans.daily import with_zero_obs
-from panelforge.plans.ingest_jobs import run_incremental_daily_merge
+from panelforge.plans.accounting import point_in_time
+from panelforge.plans.ingest_jobs import audited_prices, run_incremental_daily_merge
 from panelforge.plans.monthly import implied_dividends
 from panelforge.plans.panel_jobs import firm_age_world
 from panelforge.plans.portfolios import daily_portfolio_returns, formation_panel
 from panelforge.plans.security_months import run_security_flags
 from panelforge.plans.world import stored_world_monthly
+from panelforge.sources.increments import KeyedResult
 from panelforge.sources.ingest import MergeTable
 from panelforge.sources.schemas import SCHEMAS
 
@@ -58,6 +60,37 @@ def test_deliveries_without_changes_are_not_applied_again(spark, monkeypatch):
     assert table.run([("1", rows.orderBy(F.desc("k"))), ("2", rows.where("false"))]).count() == 2
 
 
+def test_only_changed_firms_are_computed_again(spark, tmp_path):
+    statements = lambda *rows: spark.createDataFrame(rows, "gvkey string, datadate date, at double")
+    seen = []
+
+    def compute(rows):
+        seen.append({r.gvkey for r in rows.collect()})
+        return point_in_time(rows, ["gvkey"])
+
+    def refresh(rows):
+        got = KeyedResult(spark, str(tmp_path / "accounts"), ["gvkey"], compute).refresh(rows).collect()
+        assert {tuple(sorted(r.asDict().items())) for r in got} == {tuple(sorted(r.asDict().items())) for r in point_in_time(rows, ["gvkey"]).collect()}
+
+    a, b, c = ("a", D(2019, 12, 31), 1.0), ("b", D(2019, 12, 31), 2.0), ("c", D(2019, 12, 31), 3.0)
+    late = ("a", D(2020, 12, 31), 4.0)
+    refresh(statements(a, b, c))
+    refresh(statements(c, b, a))
+    refresh(statements(a, late, b))  # a late statement, and a firm that has gone
+    refresh(statements(a, late, b, c))
+    assert seen == [{"a", "b", "c"}, {"a"}, {"c"}]
+
+
+def test_a_jump_that_the_next_day_takes_back_is_set_aside(spark):
+    days = [(D(2020, 1, d), p, r) for d, p, r in ((1, 10.0, None), (2, 100.0, 9.0), (3, 10.0, -0.9), (6, 60.0, 5.0), (7, 66.0, 0.1))]
+    prices = spark.createDataFrame([("1", "01", d, "USD", p, p, p, 1.0, 1.0, None) for d, p, _ in days],
+                                   "gvkey string, iid string, datadate date, curcdd string, prccd double, prchd double, prcld double, ajexdi double, trfd double, qunit double")
+    returns = spark.createDataFrame([("1", "01", d, r) for d, _, r in days], "gvkey string, iid string, datadate date, ret_local double")
+    rates = spark.createDataFrame([("USD", d, 1.0) for d, _, _ in days[:4]], "curcdd string, date date, fx double")
+    got = {r.datadate.day: r.failed for r in audited_prices(prices, rates, returns).collect()}
+    assert got == {1: [], 2: ["reversal"], 3: ["reversal"], 6: [], 7: ["rate"]}
+
+
 def test_global_months_agree_on_the_primary_issue(spark):
     base, key = data_dir("sf0.01"), ["id", "eom"]
     panel = stored_world_monthly(spark, base).where("source_crsp = 0").select(*key, "primary_sec")
