@@ -40,9 +40,11 @@ def test_equal_days_give_equal_statistics_in_every_country(spark):
     c = x[feb] - x[feb].mean()
     down = feb & (x < 0)
     fit3 = ols(y[feb], x[feb], *[factors[f].to_numpy()[feb] for f in ("smb_ff", "hml")])[1]
+    fit4 = ols(y[feb], x[feb], *[factors[f].to_numpy()[feb] for f in ("smb_hxz", "roe", "inv")])[1]
     want = {"beta_21d": beta, "ivol_capm_21d": np.sqrt((e ** 2).sum() / (feb.sum() - 2)), "iskew_capm_21d": pd.Series(e).skew(),
             "coskew_21d": (e * c * c).mean() / (np.sqrt((e ** 2).mean()) * (c * c).mean()),
             "beta_dimson_21d": ols(y[inner], x[inner - 1], x[inner], x[inner + 1])[0][1:].sum(),
+            "iskew_ff3_21d": pd.Series(fit3).skew(), "iskew_hxz4_21d": pd.Series(fit4).skew(), "ivol_hxz4_21d": np.sqrt((fit4 ** 2).sum() / (feb.sum() - 5)),
             "ivol_ff3_21d": np.sqrt((fit3 ** 2).sum() / (feb.sum() - 4))}
     want["betadown_21d"] = ols(y[down], x[down])[0][1]
     for i in (1, 300100401):
