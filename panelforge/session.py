@@ -100,7 +100,7 @@ def stored(spark: SparkSession, name: str, source: str, build, write=None) -> Da
     path = f"{store_root(spark)}/{name}/{_tag(*map(str, key[1:]))}"
     df = build()
     if write:
-        out = write(df, path)
+        out = write(df, f"{path}-{uuid.uuid4().hex[:8]}")  # a new place, also after a failed attempt
     else:
         df.write.mode("overwrite").parquet(path)
         out = spark.read.parquet(path)

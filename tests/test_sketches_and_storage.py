@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from panelforge.plans.compustat import stored_index_returns
 from panelforge.plans.ingest_jobs import approx_distinct_issues, run_approx_return_percentiles
+from panelforge.session import stored
 from panelforge.sources.ingest import MergeTable, ingest_table, split_by_year
-from panelforge.sources.tables import read_source
+from panelforge.sources.tables import read_source, write_panel
 
 from .conftest import data_dir
 
@@ -72,3 +75,12 @@ def test_incremental_merge_restarts_without_duplicates(spark):
     assert resumed == want
     assert again.count() == want
     assert again.select(*keys).distinct().count() == want
+
+
+def test_a_failed_write_can_be_tried_again(spark, tmp_path):
+    panel = spark.createDataFrame([("a", dt.date(2020, 1, 31), 1.0)], "id string, eom date, x double")
+    broken = panel.withColumn("x", F.raise_error(F.lit("no value")).cast("double"))
+    keep = lambda df: stored(spark, "retried", str(tmp_path), lambda: df, lambda d, path: write_panel(d, path, ["id"], "eom"))
+    with pytest.raises(Exception, match="no value"):
+        keep(broken).collect()
+    assert keep(panel).collect() == keep(broken).collect() == panel.collect()
