@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm.common import read_table
+from panelforge.llm.common import map_with_ids, read_table
 
 
 @dataclass(frozen=True)
@@ -141,7 +141,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield pd.DataFrame({"id": b["id"], "spans": [[{"kind": k, "start": s, "end": e} for s, _, k, e in sorted(x)] for x in spans]})
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(run, f"id {rows.schema['id'].dataType.simpleString()}, spans array<struct<kind:string,start:int,end:int>>")
+    return map_with_ids(rows, run, "spans array<struct<kind:string,start:int,end:int>>")
 
 
 def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm.common import read_table
+from panelforge.llm.common import map_with_ids, read_table
 
 #: Letters and digits; case and punctuation don't tell passages apart.
 _WORDS = re.compile(r"\w+")
@@ -137,7 +137,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     """
     keyed = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    types = f"id {rows.schema['id'].dataType.simpleString()}, item {keyed.schema['item'].dataType.simpleString()}, covered long, coverage double"
+    item_type = keyed.schema["item"].dataType
     blocks = -(-keyed.count() // block)
 
     def one_pass(part: list[tuple]) -> DataFrame:
@@ -146,12 +146,12 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
             for b in batches:
                 found = [(i, k, c, c / n) for i, t in zip(b["id"], b["text"]) for k, c, n in known.matches(t) if c >= coverage * n]
                 yield pd.DataFrame(found, columns=["id", "item", "covered", "coverage"])
-        return rows.mapInPandas(run, types)
+        return map_with_ids(rows, run, "item string, covered long, coverage double").withColumn("item", F.col("item").cast(item_type))
 
     out = None
     for k in range(max(blocks, 1)):
         part = keyed.where(F.pmod(F.xxhash64("item", "text"), F.lit(max(blocks, 1))) == k)
-        found = one_pass([tuple(r) for r in part.collect()])
+        found = one_pass([tuple(r) for r in part.withColumn("item", F.col("item").cast("string")).collect()])
         out = found if out is None else out.unionByName(found)
     return out
 

@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm.common import read_table, stored
+from panelforge.llm.common import map_with_ids, read_table, stored
 
 _LETTERS = regex.compile(r"\p{L}+")
 #: Letters that one forward pass covers, so that probabilities stay within a double. Longer runs take several
@@ -243,7 +243,7 @@ def identify(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_co
                 yield pd.DataFrame({"id": part["id"], "lang": [model.langs[k] if ok else "und" for k, ok in zip(best, known)], "score": score})
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(run, f"id {rows.schema['id'].dataType.simpleString()}, lang string, score double")
+    return map_with_ids(rows, run, "lang string, score double")
 
 
 def held_out(id_col: str = "doc_id") -> Column:

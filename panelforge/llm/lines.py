@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelforge.llm.common import document_key, read_table, stored
+from panelforge.llm.common import document_key, map_with_ids, read_table, stored
 
 
 def run_lengths(words: np.ndarray, least: int) -> np.ndarray:
@@ -52,10 +52,18 @@ def _line_table(docs: DataFrame, id_col: str, text_col: str, least: int) -> Data
 
     rows = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).cast("binary").alias("text")) \
         .select("doc.id", "doc.sig", "text")
-    return rows.mapInPandas(run, f"id {rows.schema['id'].dataType.simpleString()}, sig long, pos long, line long, shortest long, longest long") \
+    return map_with_ids(rows, run, "sig long, pos long, line long, shortest long, longest long") \
         .select(F.struct("id", "sig").alias("doc"), "pos", "line", "shortest", "longest")
 
 
+def _one_row_each(lines: DataFrame) -> DataFrame:
+    """The lines of rows that are equal in id and text, once."""
+    again = stored(lines.where("pos = 0").groupBy("doc").count().where("count > 1").select("doc"), "repeated-rows")
+    if again.isEmpty():
+        return lines
+    return lines.join(again, "doc", "left_anti").unionByName(lines.join(again, "doc", "left_semi").dropDuplicates(["doc", "pos"]))
+
+
 def _ranked(rows: DataFrame, key: list[str]) -> DataFrame:
     """Replace the key by its rank in sorted order; rows whose key occurs once go.
 
@@ -72,7 +80,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Together they cover every line of every repeated run that holds `least` words or more. Earlier
     means a smaller id, then a smaller line number; rows without an id come first.
     """
-    lines = stored(_line_table(docs, id_col, text_col, least), "lines")
+    lines = _one_row_each(stored(_line_table(docs, id_col, text_col, least), "lines"))
     longest = lines.agg(F.max("longest")).first()[0] or 0
     level = stored(_ranked(lines, ["line"]), "line-level")
     found, size = [], 1
@@ -96,8 +104,9 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return runs.join(first, key).where(F.struct(F.col("doc"), F.col("pos")) > F.col("kept")).select("doc", "pos", "n")
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 10) -> DataFrame:
-    """The rows with later copies of repeated line runs cut from the text, plus `lines_removed`.
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 10,
+                        removed_col: str = "lines_removed") -> DataFrame:
+    """The rows with later copies of repeated line runs cut from the text, plus `removed_col`, which replaces a column of that name.
 
     Every row stays, if need be with an empty text; a null text stays null. Lines of a document
     that repeats itself count as copies too. Rows equal in id and text are cut alike.
@@ -124,8 +133,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     joined = docs.withColumn("_doc", key).join(runs.withColumnsRenamed({"doc": "_run_doc", "runs": "_runs"}),
                                                F.col("_doc") == F.col("_run_doc"), "left")
     done = joined.withColumn("_cut", cut(F.col(text_col), F.col("_runs")))
-    return done.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(c) for c in docs.columns],
-                       F.col("_cut.removed").alias("lines_removed"))
+    return done.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(c) for c in docs.columns if c != removed_col],
+                       F.col("_cut.removed").alias(removed_col))
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,5 +144,5 @@ def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with cut texts and their new length."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """All documents, with cut texts and their new length; a null text stays null, and other columns stay as they are."""
+    return drop_repeated_lines(docs, removed_col="_lines_removed").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)

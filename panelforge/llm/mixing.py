@@ -94,7 +94,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     repeat an id are separate units; an empty table gives an empty result.
     """
     sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                               F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
+                               F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                               F.xxhash64(text_col).alias("sig")), "sizes")
     size_class = F.floor(F.log2(F.col("size") + 1) * CLASSES)
     counts = sizes.groupBy("source", size_class.alias("cls")).agg(F.count("*").alias("n"), F.sum("size").alias("size"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -105,9 +106,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .select("s", F.col("cls").alias("c"), "n", "offset", "source_size", "target", F.floor(rate).alias("whole"),
                 (rate - F.floor(rate)).alias("p"))
     plan = stored(plan, "mix-plan")
-    # A document's place in the order by size, to within its size class; blocks cut that order.
-    draw = F.xxhash64(F.col("id"), F.col("size"))
-    place = F.col("offset") + _uniform(F.col("id"), F.lit(2)) * F.col("n")
+    # Texts take part in the draws, so that rows without an id differ too. A document's place in the order by size, to within its size class; blocks cut that order.
+    draw = F.xxhash64(F.col("id"), F.col("sig"))
+    place = F.col("offset") + _uniform(F.col("id"), F.col("sig"), F.lit(2)) * F.col("n")
     units = sizes.withColumn("cls", size_class) \
         .join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("cls") == F.col("c"))) \
         .select("id", "source", "size", "whole", "p", draw.alias("draw"), F.floor(place / FAN_IN).alias("block"))
@@ -139,11 +140,13 @@ def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, numbered by `copy` from 1.
+    """The mixed corpus: each document as often as the mix takes it, numbered by `copy` from 1, which replaces a column of that name.
 
-    Rows that repeat an id all appear as often as the id's most frequent row.
+    Id and text together tell documents apart, so ids may be missing or repeat. Rows equal in both
+    all appear as often as the most frequent of them.
     """
-    copies = mix_sources(docs).groupBy("id").agg(F.max("copies").alias("copies")).where("copies > 0") \
-        .select(F.col("id").alias("mix_id"), F.col("copies").alias("mix_copies"))
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mix_id"))) \
-        .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int"))).alias("copy"))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    copies = mix_sources(keyed, "_key").groupBy("id").agg(F.max("copies").alias("copies")).where("copies > 0") \
+        .select(F.col("id").alias("_mix_key"), F.col("copies").alias("mix_copies"))
+    return keyed.join(copies, F.col("_key") == F.col("_mix_key")) \
+        .select(*[keyed[c] for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int"))).alias("copy"))

@@ -1,10 +1,10 @@
 """A quality classifier that two views of a document train together.
 
 One classifier sees only the words of a text, the other only its metadata and layout: source,
-language, length, lines, capitals and symbols. Both start from the labelled documents. In each
-round each view labels the unlabelled documents it is most sure of, and the other view learns
-from them. Held-out labels then calibrate and combine the two scores. The fit uses a bounded
-sample; every document is scored, in place.
+language, length, lines, capitals and symbols. Both start from a bounded sample of labelled
+documents. In each round both score every other document of the corpus, and each hands those it is
+most sure of, as counts of tokens, to the other view, which learns from them. Held-out labels then
+calibrate and combine the two scores. Every document is scored, in place.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import operator
 import re
 import sys
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm.common import read_table
+from panelforge.llm.common import map_with_ids, read_table, stored
 
 #: Runs of letters and runs of symbols.
 _TOKENS = re.compile(r"[^\W\d_]+|[^\w\s]+")
@@ -47,6 +47,28 @@ def metadata_tokens(text: str | None, source: str | None, lang: str | None) -> s
             f"capitals={share(_CAPITALS)}", f"symbols={share(_SYMBOLS)}"}
 
 
+class Counts:
+    """How many good (0) and bad (1) documents there are, and how many of them hold each token."""
+
+    def __init__(self) -> None:
+        self.docs, self.seen = [0.0, 0.0], (Counter(), Counter())
+
+    def add(self, tokens: Collection[str], bad: int) -> None:
+        self.docs[bad] += 1
+        self.seen[bad].update(tokens)
+
+    def __add__(self, other: Counts) -> Counts:
+        """Both together; `other` weighs at most a tenth as much as this one, however many documents it counts."""
+        weight = min(1.0, sum(self.docs) / 10 / max(1.0, sum(other.docs)))
+        out = Counts()
+        out.docs = [a + weight * b for a, b in zip(self.docs, other.docs)]
+        for total, mine, more in zip(out.seen, self.seen, other.seen):
+            total.update(mine)
+            for t, n in more.items():
+                total[t] += weight * n
+        return out
+
+
 @dataclass
 class View:
     """Evidence for a bad document: a log-odds weight for each token that bad documents have far more often."""
@@ -54,19 +76,15 @@ class View:
     weights: dict[str, float] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, rows: list[Collection[str]], bad: np.ndarray, least_z: float = 8.0, least_docs: int = 10, least_ratio: float = 3.0) -> View:
+    def fit(cls, counts: Counts, least_z: float = 8.0, least_docs: int = 10, least_ratio: float = 3.0) -> View:
         """Tokens count if their share of the bad documents is `least_ratio` times that of the good ones, and
         larger by `least_z` standard errors."""
-        seen = (Counter(), Counter())
-        for tokens, y in zip(rows, bad):
-            seen[int(y)].update(tokens)
-        n1 = int(bad.sum())
-        n0 = len(rows) - n1
+        (n0, n1), seen = counts.docs, counts.seen
         out = {}
-        for t in seen[0].keys() | seen[1].keys():
+        for t in seen[0].keys() | seen[1].keys() if n0 and n1 else ():
             a, b = seen[0][t], seen[1][t]
             p = (a + b) / (n0 + n1)
-            if a + b >= least_docs and p < 1 and n0 and n1 and b / n1 >= least_ratio * a / n0 \
+            if a + b >= least_docs and p < 1 and b / n1 >= least_ratio * a / n0 \
                     and b / n1 - a / n0 >= least_z * math.sqrt(p * (1 - p) * (1 / n0 + 1 / n1)):
                 out[t] = math.log((b + 0.5) / (n1 + 1)) - math.log((a + 0.5) / (n0 + 1))
         return cls(out)
@@ -103,61 +121,96 @@ def squashed(score: float) -> float:
     return max(-10.0, min(10.0, score))
 
 
-def co_train(rows: list[tuple], rounds: int = 3, sure: float = 0.02) -> QualityModel:
-    """Fit both views. rows: distinct text tokens, distinct metadata tokens, label (1 bad, 0 good, None unlabelled).
+def lend(rows: Iterable[tuple[Collection[str], Collection[str], float]], views: list[View], limits: list[float], share: float) -> tuple[Counts, Counts]:
+    """What each view learns from the documents that the other one is sure of.
 
-    In each round each view hands on the share `sure` of the unlabelled rows that it finds worst
-    and as many of the best. Every fourth labelled row is held out for the calibration. Without
-    both classes among the labels everything counts as good.
+    rows: text tokens, metadata tokens, a draw between 0 and 1. Documents that reach a view's limit
+    are bad. Of those without evidence in either view, which all look equally good, the draws pick `share`.
+    """
+    out = (Counts(), Counts())
+    for *tokens, draw in rows:
+        scores = [view.score(t) for view, t in zip(views, tokens)]
+        for v in (0, 1):
+            if scores[v] >= limits[v] or (max(scores) < 1 and draw < share):
+                out[1 - v].add(tokens[1 - v], int(scores[v] >= limits[v]))
+    return out
+
+
+def co_train(known: list[tuple], exchange: Callable[[list[View], list[float], float], tuple[Counts, Counts]], rounds: int = 2, sure: float = 0.02) -> QualityModel:
+    """Fit both views. known: distinct text tokens, distinct metadata tokens, label (1 bad, 0 good).
+
+    `exchange` applies `lend` to the other documents. A view is sure of a bad document whose score
+    only the share `sure` of the labelled ones reaches, and of as large a share of good ones. Every
+    fourth labelled row is held out for the calibration. Without both classes among the labels
+    everything counts as good.
     """
-    known = [r for r in rows if r[2] is not None]
-    pool = [r for r in rows if r[2] is None]
     train, held = [r for i, r in enumerate(known) if i % 4], known[::4]
     if len({r[2] for r in train}) < 2 or len({r[2] for r in held}) < 2:
         return QualityModel(View(), View(), (0.0, 0.0, -30.0))
-    lent: list[dict[int, int]] = [{}, {}]
-    views = [View(), View()]
-    for turn in range(rounds + 1):
+    labelled = (Counts(), Counts())
+    for *tokens, bad in train:
         for v in (0, 1):
-            more = [(pool[i][v], y) for i, y in lent[v].items()]
-            views[v] = View.fit([r[v] for r in train] + [x for x, _ in more], np.array([r[2] for r in train] + [y for _, y in more]))
-        if turn < rounds:
-            for v in (0, 1):
-                scores = np.array([views[v].score(r[v]) for r in pool])
-                order, n = np.argsort(scores, kind="stable"), int(sure * len(pool))
-                lent[1 - v] |= {int(i): 0 for i in order[:n] if scores[i] < 1} | {int(i): 1 for i in order[len(order) - n:] if scores[i] > 4}
+            labelled[v].add(tokens[v], bad)
+    views = [View.fit(c) for c in labelled]
+    for _ in range(rounds):
+        limits = [max(4.0, float(np.quantile([views[v].score(r[v]) for r in train], 1 - sure))) for v in (0, 1)]
+        views = [View.fit(a + b) for a, b in zip(labelled, exchange(views, limits, sure))]
     x = np.array([[squashed(views[v].score(r[v])) for v in (0, 1)] for r in held])
     return QualityModel(*views, tuple(_logistic(x, np.array([r[2] for r in held])).tolist()))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8_000, unlabelled: int = 3_000) -> QualityModel:
-    """Train on about `labelled` labelled and `unlabelled` other documents, picked by a hash of the id.
+def lend_all(docs: DataFrame, views: list[View], limits: list[float], share: float, least_share: float = 0.005) -> tuple[Counts, Counts]:
+    """`lend` over a whole table: each task counts the tokens of its documents, and Spark adds the counts up.
+
+    Only tokens that `least_share` of the good or of the bad documents hold reach the driver. Rarer
+    ones could not pass the test for evidence, and a document has only so many frequent ones.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = ((text_tokens(r[0]), metadata_tokens(*r[:3]), r[3]) for b in batches for r in zip(b["text"], b["source"], b["lang"], b["draw"]))
+        for view, c in enumerate(lend(rows, views, limits, share)):
+            tokens = [None, *(c.seen[0].keys() | c.seen[1].keys())]
+            yield pd.DataFrame({"view": view, "token": tokens, **{k: [c.docs[y], *(c.seen[y][t] for t in tokens[1:])] for y, k in enumerate(("good", "bad"))}})
+
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    counts = stored(docs.select("text", "source", "lang", draw.alias("draw")).mapInPandas(run, "view int, token string, good double, bad double")
+                    .groupBy("view", "token").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")), "lent-tokens")
+    out = (Counts(), Counts())
+    for r in counts.where("token is null").collect():
+        out[r.view].docs = [r.good, r.bad]
+    frequent = [(F.col("view") == v) & ((F.col("good") > least_share * c.docs[0]) | (F.col("bad") > least_share * c.docs[1])) for v, c in enumerate(out)]
+    for r in counts.where(F.col("token").isNotNull() & (frequent[0] | frequent[1])).collect():
+        out[r.view].seen[0][r.token], out[r.view].seen[1][r.token] = r.good, r.bad
+    return out
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 10_000, rounds: int = 2) -> QualityModel:
+    """Train on about `labelled` labelled documents, picked by a hash of the id, and on all others without their labels.
 
     A document is good if its quality is 1 and it isn't toxic. Only token sets of the sample
-    reach the driver, and the two bounds hold at every size of the corpus.
+    reach the driver, and its bound holds at every size of the corpus. Labels of unknown documents
+    and labels without a quality are left out; documents without an id take part unlabelled.
     """
     known = labels.where("doc_id is not null and quality is not null") \
         .groupBy("doc_id").agg(F.max(((F.col("quality") != 1) | (F.coalesce("toxic", F.lit(0)) == 1)).cast("int")).alias("bad"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    share = min(1.0, labelled / max(1, labels.count()))
-    other = min(1.0, unlabelled / max(1, docs.count()))
-    rows = docs.select("doc_id", "text", "source", "lang").where(place < max(share, other)) \
-        .join(known.where(place < share), "doc_id", "left").where(F.col("bad").isNotNull() | (place < other))
+    known = stored(known.where(place < min(1.0, labelled / max(1, labels.count()))), "labelled-sample")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "bad": b["bad"], "words": [" ".join(text_tokens(t)) for t in b["text"]],
-                                "meta": [[*metadata_tokens(*r)] for r in zip(b["text"], b["source"], b["lang"])]})
+            yield pd.DataFrame({"bad": b["bad"], "words": [" ".join(text_tokens(t)) for t in b["text"]],
+                                "meta": [[*metadata_tokens(*r)] for r in zip(b["text"], b["source"], b["lang"])], "id": b["id"]})
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    sample = rows.mapInPandas(run, f"doc_id {id_type}, bad int, words string, meta array<string>").collect()
-    sample.sort(key=lambda r: (r.doc_id is not None, r.doc_id or 0, r.words))
+    rows = docs.join(F.broadcast(known), "doc_id").select(F.col("doc_id").alias("id"), "text", "source", "lang", "bad")
+    sample = map_with_ids(rows, run, "bad int, words string, meta array<string>").collect()
+    sample.sort(key=lambda r: (r.id, r.words))
     shared = sys.intern  # most tokens stand in many documents; one copy of each keeps the sample small
-    return co_train([(tuple(map(shared, r.words.split())), tuple(map(shared, r.meta)), r.bad) for r in sample])
+    others = docs.join(F.broadcast(known), "doc_id", "left_anti")
+    return co_train([(tuple(map(shared, r.words.split())), tuple(map(shared, r.meta)), r.bad) for r in sample],
+                    lambda *how: lend_all(others, *how), rounds)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows with `quality_score`: the probability that the document is good.
+def score_quality(docs: DataFrame, model: QualityModel, score_col: str = "quality_score") -> DataFrame:
+    """The rows with `score_col`, the probability that the document is good; it replaces a column of that name.
 
     Null and empty texts are scored by their metadata; every row gives one row.
     """
@@ -165,7 +218,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     def good(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.Series:
         return pd.Series([model.good(*r) for r in zip(text, source, lang)], dtype="float64")
 
-    return docs.withColumn("quality_score", good("text", "source", "lang"))
+    return docs.withColumn(score_col, good("text", "source", "lang"))
 
 
 def run_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,6 +229,6 @@ def run_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that are more likely good than bad."""
+    """The documents that are more likely good than bad. Each row is judged by itself, with or without an id or a text."""
     model = fit_quality(docs, read_table(spark, folder, "labels"))
-    return score_quality(docs, model).where("quality_score >= 0.5").select(*[docs[c] for c in docs.columns])
+    return score_quality(docs, model, "_good").where("_good >= 0.5").select(*docs.columns)

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm.common import read_table, stored
+from panelforge.llm.common import map_with_ids, read_table, stored
 from panelforge.llm.components import connected_components
 
 BITS = 64
@@ -50,7 +50,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield pd.DataFrame({"id": b["id"], "fp": [fingerprint(t, shingle) for t in b["text"]]})
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInPandas(run, f"id {rows.schema['id'].dataType.simpleString()}, fp long")
+    return map_with_ids(rows, run, "fp long")
 
 
 def fingerprint_links(points: DataFrame, distance: int = 4) -> DataFrame:
@@ -76,13 +76,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """id, fp, component for every row; component is the smallest id of the group.
 
     Groups are the connected components of fingerprints within `distance` bits. Rows with equal
-    fingerprints form one point, so copies are never paired with each other. A row without an
-    id takes part under the other ids of its fingerprint; a group without any id has a null component.
+    fingerprints form one point, so copies are never paired with each other. Rows without an id
+    link others like any row; a group without any id has a null component.
     """
     rows = stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    points = stored(rows.groupBy("fp").agg(F.min("id").alias("node")), "fingerprint-points")
-    groups = connected_components(fingerprint_links(points.where("node is not null"), distance))
-    labels = points.join(groups, "node", "left").select(F.col("fp").alias("f"), F.coalesce("component", "node").alias("component"))
+    points = stored(rows.groupBy("fp").agg(F.min("id").alias("least")).withColumn("node", F.col("fp")), "fingerprint-points")
+    groups = connected_components(fingerprint_links(points, distance))
+    grouped = points.join(groups, "node", "left").select("fp", "least", F.coalesce("component", "node").alias("root"))
+    least = grouped.groupBy("root").agg(F.min("least").alias("component"))
+    labels = grouped.join(least, "root").select(F.col("fp").alias("f"), "component")
     return rows.join(stored(labels, "fingerprint-groups"), F.col("fp") == F.col("f"), "left").select("id", "fp", "component")
 
 

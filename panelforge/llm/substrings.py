@@ -62,17 +62,17 @@ def anchored_strings(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[n
 
 
 def _packs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """pack, ids, known (false for a null id), ends and text of several documents together."""
+    """pack, ids, known (false for a null id, which counts as the largest), ends and text of several documents together."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, texts, size = [], [], 0
 
         def packed() -> pd.DataFrame:
             ends = np.cumsum([len(t) for t in texts])
-            return pd.DataFrame({"ids": [ids], "ends": [ends], "text": [_pressed(np.frombuffer(b"".join(texts), np.uint8))]})
+            return pd.DataFrame({"ids": [[np.iinfo(np.int64).max if i is None else int(i) for i in ids]], "known": [[i is not None for i in ids]], "ends": [ends], "text": [_pressed(np.frombuffer(b"".join(texts), np.uint8))]})
 
         for b in batches:
-            for i, t in zip(b["id"].astype(object), b["text"]):
-                ids.append(None if pd.isna(i) else int(i)), texts.append(t or b"")
+            for i, t in zip(b["id"], b["text"]):
+                ids.append(i), texts.append(t or b"")
                 size += len(texts[-1])
                 if size >= PACK:
                     yield packed()
@@ -80,8 +80,8 @@ def _packs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         if ids:
             yield packed()
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return stored(rows.mapInPandas(run, "ids array<long>, ends array<long>, text binary").withColumn("pack", F.monotonically_increasing_id()), "packs")
+    rows = docs.select(F.col(id_col).cast("long").cast("string").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    return stored(rows.mapInPandas(run, "ids array<long>, known array<boolean>, ends array<long>, text binary").withColumn("pack", F.monotonically_increasing_id()), "packs")
 
 
 def _by_shard(key: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -152,7 +152,7 @@ def _repeated_places(packs: DataFrame, length: int, shards: int) -> DataFrame:
             for pack, ids, ends, text, shared in zip(b["pack"], b["ids"], b["ends"], b["text"], b["shared"]):
                 text = _opened(text, np.uint8)
                 first, count, key = anchored_strings(text, ends, length)
-                id_of = np.array([np.iinfo(np.int64).max if i is None or i != i else i for i in ids], np.int64)[np.searchsorted(ends, first, side="right")]
+                id_of = ids[np.searchsorted(ends, first, side="right")]
                 short = (((key >> np.uint64(32)) % np.uint64(shards)) << np.uint64(32)) | (key & np.uint64(0xFFFFFFFF))
                 at = np.flatnonzero(np.isin(short, np.concatenate([np.frombuffer(s, np.uint64) for s in shared])))
                 raw = text.tobytes()
@@ -227,21 +227,21 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for ids, ends, text, places in zip(b["ids"], b["ends"], b["text"], b["places"]):
+            for ids, known, ends, text, places in zip(b["ids"], b["known"], b["ends"], b["text"], b["places"]):
                 text = _opened(text, np.uint8)
                 edge = np.zeros(len(text) + 1, np.int64)
                 if places is not None:
                     rows = np.concatenate([np.frombuffer(p, np.int32).reshape(-1, 2) for p in places])
                     edge += np.bincount(rows[:, 0], minlength=len(edge)) - np.bincount(rows.sum(axis=1), minlength=len(edge))
                 gone, out = np.cumsum(edge[:-1]) > 0, []
-                for i, a, e in zip(ids, [0, *ends[:-1]], ends):
+                for i, has_id, a, e in zip(ids.tolist(), known, [0, *ends[:-1]], ends):
                     here = gone[a:e]
                     spans = int(np.count_nonzero(here[1:] & ~here[:-1]) + (here[:1].sum()))
-                    out.append((None if i is None or i != i else int(i), text[a:e][~here].tobytes(), e - a, int(here.sum()), spans))
-                yield pd.DataFrame(out, columns=["id", "kept", "n_bytes", "n_removed", "n_spans"]).astype({"id": "Int64"})
+                    out.append((str(i) if has_id else None, text[a:e][~here].tobytes(), e - a, int(here.sum()), spans))
+                yield pd.DataFrame(out, columns=["id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return packs.join(places, "pack", "left").select("ids", "ends", "text", "places") \
-        .mapInPandas(cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return packs.join(places, "pack", "left").select("ids", "known", "ends", "text", "places") \
+        .mapInPandas(cut, "id string, kept binary, n_bytes long, n_removed long, n_spans long").withColumn("id", F.col("id").cast("long"))
 
 
 def run_substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from panelforge.llm.common import read_table, stored
 
-#: Component groups, and queries in a block (at 1024 components these are 16 MB).
-GROUPS, BLOCK = 4, 2048
+#: Component groups, queries in a block (at 1024 components these are 16 MB), and scores held at once for each group.
+GROUPS, BLOCK, SCORES = 4, 2048, 1 << 21
 _NONE = np.iinfo(np.int64).min
 
 
@@ -56,6 +56,13 @@ class _Block:
         self.ids, self.vectors, self.k = np.array(ids, np.int64), np.array(vectors, np.int64).reshape(len(ids), len(vectors[0])), k
         self.cuts = [self.vectors.shape[1] * g // GROUPS for g in range(GROUPS + 1)]
 
+    def slices(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The batches in parts so small that all queries times a part's vectors stay within SCORES."""
+        size = max(1, SCORES // len(self.ids))
+        for batch in batches:
+            for start in range(0, len(batch), size):
+                yield batch.iloc[start:start + size]
+
     def local_scores(self, batch: pd.DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
         """Ids, and for each group an array of queries by vectors; a query's own id scores lowest in the sum."""
         fit = batch[batch["v"].map(len) == self.vectors.shape[1]]
@@ -66,7 +73,7 @@ class _Block:
     def leaders(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Phase 1: whole scores of the vectors that lead some group's list."""
         best = np.full((len(self.ids), 0), _NONE)
-        for batch in batches:
+        for batch in self.slices(batches):
             ids, parts = self.local_scores(batch)
             if not len(ids):
                 continue
@@ -83,7 +90,7 @@ class _Block:
     def sufficient(self, batches: Iterator[pd.DataFrame], cutoff: np.ndarray) -> Iterator[pd.DataFrame]:
         """Phases 2 and 3: entries that reach the uniform threshold in a group, completed and compared with the cutoff."""
         kept = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(self.ids)
-        for batch in batches:
+        for batch in self.slices(batches):
             ids, parts = self.local_scores(batch)
             enough = np.zeros((len(self.ids), len(ids)), bool)
             for p in parts:
