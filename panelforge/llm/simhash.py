@@ -67,7 +67,8 @@ def fingerprint_links(points: DataFrame, distance: int = 4) -> DataFrame:
     # Equal segments meet under each of their bits; only the first of these counts.
     first = F.col("x.wiped").isin(cuts[:-1]) | (F.getbit(differ, F.col("x.wiped")) == 1)
     near = (F.col("x.fp") < F.col("y.fp")) & (F.bit_count(differ) <= distance) & first
-    return x.join(y, (F.col("x.wiped") == F.col("y.wiped")) & (F.col("x.rest") == F.col("y.rest")) & near) \
+    # Spark takes the index to be as small as the points and would broadcast it, though it has 64 entries for each.
+    return x.join(y.hint("merge"), (F.col("x.wiped") == F.col("y.wiped")) & (F.col("x.rest") == F.col("y.rest")) & near) \
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
