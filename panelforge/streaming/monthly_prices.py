@@ -61,7 +61,7 @@ def run_stream(spark: SparkSession, source_dir: str, out_path: str, checkpoint:
 
 def run_stream_monthly_prices(spark: SparkSession, base: str) -> DataFrame:
     tag = _tag(base)
-    return run_stream(spark, base.rstrip("/"),
+    # A pattern, since a stream takes a plain path for a folder, and the table may be one file.
+    return run_stream(spark, f"{base.rstrip('/')}/comp_daily.[p]arquet",
                       f"{store_root(spark)}/stream/monthly_prices/{tag}",
-                      f"{checkpoint_dir(spark)}/stream-monthly-prices-{tag}-{store_root(spark)[-12:]}",
-                      file_glob="comp_daily.parquet")
+                      f"{checkpoint_dir(spark)}/stream-monthly-prices-{tag}-{store_root(spark)[-12:]}")

@@ -11,7 +11,7 @@ import pytest
 from panelforge.plans.daily_risk import market_leads_lags, risk_statistics, risk_sums
 from panelforge.plans.panel_jobs import QMJ_GROWTH, QMJ_PROF, QMJ_SAFETY, quality_minus_junk
 from panelforge.sources.schemas import SCHEMAS
-from panelforge.streaming.monthly_prices import run_stream
+from panelforge.streaming.monthly_prices import run_stream, run_stream_monthly_prices
 
 
 def ols(y, *xs):
@@ -80,3 +80,14 @@ def test_late_and_repeated_rows_leave_the_month_summary_whole(spark, tmp_path):
         spark.createDataFrame(rows, SCHEMAS["comp_daily"]).coalesce(1).write.mode("append").parquet(source)
         got = run_stream(spark, source, sink, log).drop("gvkey", "iid", "eom").collect()
     assert [tuple(r) for r in got] == [(5, date(2020, 1, 30), 7., 12., 4.5, 225.)]
+
+
+def test_prices_stream_from_one_file_or_a_folder_of_files(spark, tmp_path):
+    known = dict(gvkey="001", iid="01", datadate=date(2020, 1, 3), prccd=10., cshtrd=5., ajexdi=1.)
+    rows = spark.createDataFrame([tuple(known.get(f.name) for f in SCHEMAS["comp_daily"])], SCHEMAS["comp_daily"])
+    rows.coalesce(1).write.parquet(str(tmp_path / "folder" / "comp_daily.parquet"))
+    (tmp_path / "file").mkdir()
+    part, = (tmp_path / "folder" / "comp_daily.parquet").glob("*.parquet")
+    (tmp_path / "file" / "comp_daily.parquet").write_bytes(part.read_bytes())
+    for kind in ("folder", "file"):
+        assert [r.prc for r in run_stream_monthly_prices(spark, str(tmp_path / kind)).collect()] == [10.]
