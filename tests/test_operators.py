@@ -155,6 +155,24 @@ def test_exact_percentiles_match_numpy_with_and_without_sketch_bracket(spark):
             assert got[g].n == len(xs)
 
 
+def test_groups_are_sorted_once_and_only_large_ones_are_sketched(spark):
+    from panelforge.operators.stats import exact_percentiles
+    rng = np.random.default_rng(8)
+    xs = {1: rng.normal(size=3000), 2: rng.integers(0, 4, size=900).astype(float), 3: np.array([7.0])}
+    df = spark.createDataFrame([(g, float(v)) for g, values in xs.items() for v in values], "g int, x double")
+    ps = [0.001, 0.2, 0.5, 0.999]
+    whole = exact_percentiles(df, ["g"], "x", ps, ["a", "b", "c", "d"])
+    assert "percentile_approx" not in whole._jdf.queryExecution().toString() and "explode" not in whole._jdf.queryExecution().toString()
+    for accuracy in (50, 10000):
+        mixed = exact_percentiles(df, ["g"], "x", ps, ["a", "b", "c", "d"], accuracy=accuracy, at_once=1000)
+        assert "percentile_approx" in mixed._jdf.queryExecution().toString()
+        for out in (whole, mixed):
+            got = {r.g: r for r in out.collect()}
+            assert {g: r.n for g, r in got.items()} == {g: len(v) for g, v in xs.items()}
+            for g, v in xs.items():
+                assert list(got[g][2:]) == pytest.approx(list(np.percentile(v, [p * 100 for p in ps])), abs=1e-12)
+
+
 def test_normalize_types_write_panel_and_min_obs(spark):
     import tempfile
     from panelforge.operators.panel import require_min_obs
