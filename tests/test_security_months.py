@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions.dates import month_end_from_index
 from panelforge.plans.market_panel import factor_returns, fama_macbeth, forecasts, least_squares, seasonality, sorted_portfolios, yearly_models
-from panelforge.plans.compustat import comp_security_monthly, primary_issue
+from panelforge.plans.compustat import comp_security_monthly, primary_issue, stored_index_returns
 from panelforge.plans.security_months import end_inactive_issues, index_month_returns, month_end_rows, vendor_reconciliation
 from panelforge.sources.schemas import SCHEMAS
 
@@ -23,6 +23,17 @@ def table(spark, name, *rows):
     return spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema)
 
 
+def test_stored_returns_leave_the_other_price_columns_out(spark, tmp_path):
+    day = {"gvkey": "000001", "iid": "01W", "curcdd": "USD", "prcstd": 10, "ajexdi": 1.0, "trfd": 1.0}
+    days = [day | {"datadate": D(2020, 1, d), "prccd": p} for d, p in ((2, 10.0), (2, 10.0), (3, 15.0))]
+    rates = [{"fromcurd": "GBP", "tocurd": "USD", "datadate": D(2020, 1, d), "exratd": 1.3} for d in (2, 3)]
+    for name, rows in (("comp_daily", days), ("fx_daily", rates)):
+        table(spark, name, *rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = stored_index_returns(spark, str(tmp_path))
+    assert got.columns == ["gvkey", "iid", "datadate", "curcdd", "ri", "ri_local", "ret", "ret_local", "ret_lag_dif"]
+    assert [r.ret for r in got.orderBy("datadate").collect()] == [None, 0.5]
+
+
 def test_daily_closes_win_over_the_month_file(spark):
     day = {"gvkey": "000001", "iid": "01W", "curcdd": "GBP", "prcstd": 10, "qunit": 100.0, "ajexdi": 1.0, "trfd": 1.0, "cshoc": 2e6}
     daily = table(spark, "comp_daily", *[day | {"datadate": D(2020, 1, d), "prccd": p} for d, p in ((30, 500.0), (30, 500.0), (31, None))],
