@@ -3,7 +3,8 @@
 Each pass hangs the neighbours of a node under the smallest one it knows, first the larger
 neighbours, then the smaller ones with the node itself. The number of links never grows and
 the passes needed grow with the logarithm of the longest chain. Links stay in Spark tables;
-the driver only sees whether a pass changed anything.
+the driver only sees whether a pass changed anything. Joins are merged, never broadcast: files of
+links are small when compressed and would be taken for small tables.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from panelforge.llm.common import stored
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("a").agg(F.min("b").alias("m"))
-    hung = links.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    hung = links.join(least.hint("merge"), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return hung.union(least.select("a", "m")).distinct()
 
 

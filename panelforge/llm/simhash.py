@@ -83,10 +83,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     points = stored(rows.groupBy("fp").agg(F.min("id").alias("least")).withColumn("node", F.col("fp")), "fingerprint-points")
     groups = connected_components(fingerprint_links(points, distance))
-    grouped = points.join(groups, "node", "left").select("fp", "least", F.coalesce("component", "node").alias("root"))
+    # Whatever grows with the documents is merged, so that none of it passes through the driver.
+    grouped = points.join(groups.hint("merge"), "node", "left").select("fp", "least", F.coalesce("component", "node").alias("root"))
     least = grouped.groupBy("root").agg(F.min("least").alias("component"))
-    labels = grouped.join(least, "root").select(F.col("fp").alias("f"), "component")
-    return rows.join(stored(labels, "fingerprint-groups"), F.col("fp") == F.col("f"), "left").select("id", "fp", "component")
+    labels = grouped.join(least.hint("merge"), "root").select(F.col("fp").alias("f"), "component")
+    return rows.join(stored(labels, "fingerprint-groups").hint("merge"), F.col("fp") == F.col("f"), "left").select("id", "fp", "component")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
