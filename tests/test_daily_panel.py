@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from panelforge.plans.compustat import comp_security_daily
 from panelforge.plans.daily_risk import market_leads_lags, risk_statistics, risk_sums
 from panelforge.plans.panel_jobs import QMJ_GROWTH, QMJ_PROF, QMJ_SAFETY, quality_minus_junk
 from panelforge.sources.schemas import SCHEMAS
@@ -91,3 +92,11 @@ def test_prices_stream_from_one_file_or_a_folder_of_files(spark, tmp_path):
     (tmp_path / "file" / "comp_daily.parquet").write_bytes(part.read_bytes())
     for kind in ("folder", "file"):
         assert [r.prc for r in run_stream_monthly_prices(spark, str(tmp_path / kind)).collect()] == [10.]
+
+
+def test_the_daily_file_reads_and_deals_its_prices_once(spark, tmp_path):
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    plan = comp_security_daily(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Relation" in line and "prccd" in line]
+    assert len(scans) == 1
