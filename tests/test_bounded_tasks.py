@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from panelforge.plans.compustat import issue_days
+from panelforge.plans.rolling import monthly_sums
 from panelforge.sources import tables
 from panelforge.sources.schemas import SCHEMAS
 
@@ -28,3 +29,13 @@ def test_price_rows_of_many_firms_are_not_merged_into_few_tasks(spark, tmp_path,
     days = issue_days(spark, str(tmp_path))
     assert days.count() == 80
     assert tasks(days) > 8
+
+
+def test_days_of_many_securities_are_not_merged_into_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_A_TASK", 4, raising=False)
+    columns = "id int, excntry string, date date, eom date, ret double, ret_local double, ret_exc double, vol double, turnover double, dolvol double"
+    days = spark.createDataFrame([(i, "USA", DAY, dt.date(2020, 1, 31), 0.1, 0.1, 0.1, 1.0, 1.0, 1.0) for i in range(80)], columns)
+    market = spark.createDataFrame([("USA", DAY, 0.1)], "excntry string, date date, mkt double")
+    sums = monthly_sums(days, market)
+    assert sums.count() == 80
+    assert tasks(sums) > 8
