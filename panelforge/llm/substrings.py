@@ -122,17 +122,37 @@ def _shared_anchors(packs: DataFrame, length: int, shards: int) -> DataFrame:
         .where(F.length("shared") > 0).groupBy("pack").agg(F.collect_list("shared").alias("shared"))
 
 
+def _with_repeats(runs: list[bytes], length: int) -> list[bytes]:
+    """The runs with a string of `length` bytes whose hash occurs again. Equal strings have equal hashes, so no other run shares one."""
+    text = np.frombuffer(b"".join(runs), np.uint8)
+    sizes = np.array([len(r) for r in runs])
+    counts = sizes - length + 1
+    run = np.arange(len(runs)).repeat(counts)
+    at = np.arange(len(run)) + (run * (length - 1))
+    words, key = _words(text), np.zeros(len(at), np.uint64)
+    for k in [*range(0, length - 8, 8), length - 8]:
+        key = (key ^ words[at + k]) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(29)
+    by = np.argsort(key)
+    same = key[by[1:]] == key[by[:-1]]
+    kept = np.zeros(len(runs), bool)
+    kept[run[by[1:][same]]] = kept[run[by[:-1][same]]] = True
+    return [r for r, k in zip(runs, kept.tolist()) if k]
+
+
 def _earlier_copies(strings: dict[bytes, int], length: int) -> Iterator[tuple[bytes, np.ndarray]]:
-    """For each run of bytes, which of its start positions hold a string that a smaller document also has.
+    """For each run of bytes that may repeat another's, which of its start positions hold a string that a smaller document also has.
 
     `strings` maps distinct runs to the smallest document that has them.
     """
-    runs = list(strings)
+    runs = _with_repeats(list(strings), length)
+    if not runs:
+        return
     # A byte that differs from the last one keeps long rows of one byte apart.
     joined = np.frombuffer(b"".join(r + (b"\0" if r[-1] else b"\1") for r in runs), np.uint8)
     sizes = np.array([len(r) + 1 for r in runs])
     begin = np.cumsum(sizes) - sizes
-    owner = np.fromiter(strings.values(), np.int64, len(runs)).repeat(sizes)
+    owner = np.fromiter((strings[r] for r in runs), np.int64, len(runs)).repeat(sizes)
     starts = np.arange(len(joined)) - begin.repeat(sizes) <= (sizes - 1 - length).repeat(sizes)
     order = suffix_array(joined, length)
     order = order[starts[order]]
