@@ -11,6 +11,7 @@ import pytest
 from panelforge.plans.compustat import comp_security_daily
 from panelforge.plans.daily_risk import market_leads_lags, risk_statistics, risk_sums
 from panelforge.plans.panel_jobs import QMJ_GROWTH, QMJ_PROF, QMJ_SAFETY, quality_minus_junk
+from panelforge.plans.rolling import security_days
 from panelforge.sources.schemas import SCHEMAS
 from panelforge.streaming.monthly_prices import run_stream, run_stream_monthly_prices
 
@@ -100,3 +101,10 @@ def test_the_daily_file_reads_and_deals_its_prices_once(spark, tmp_path):
     plan = comp_security_daily(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
     scans = [line for line in plan.splitlines() if "Relation" in line and "prccd" in line]
     assert len(scans) == 1
+
+
+def test_security_days_come_from_the_stored_price_file(spark, tmp_path):
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    plan = security_days(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "prccd" not in plan and "Window" not in plan
