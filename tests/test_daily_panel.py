@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from panelforge.plans import daily_risk
 from panelforge.plans.compustat import comp_security_daily
 from panelforge.plans.daily_risk import market_leads_lags, risk_statistics, risk_sums
 from panelforge.plans.panel_jobs import QMJ_GROWTH, QMJ_PROF, QMJ_SAFETY, quality_minus_junk
@@ -108,3 +109,14 @@ def test_security_days_come_from_the_stored_price_file(spark, tmp_path):
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     plan = security_days(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
     assert "prccd" not in plan and "Window" not in plan
+
+
+def test_days_stay_where_they_are_to_meet_their_market(spark, tmp_path, monkeypatch):
+    day = date(2020, 1, 3)
+    monkeypatch.setattr(daily_risk, "country_market", lambda *a: spark.createDataFrame([("DEU", day, 0.1)], "excntry string, date date, mkt double"))
+    monkeypatch.setattr(daily_risk, "stored_daily_factors", lambda *a: spark.createDataFrame([("DEU", day, 0.1, 0.2)], "excntry string, date date, mktrf double, hml double"))
+    days = spark.createDataFrame([(i, "DEU", day) for i in range(10)], "id long, excntry string, date date")
+    both = days.join(daily_risk.country_markets(spark, str(tmp_path)), ["excntry", "date"], "left")
+    assert {(r.mkt, r.hml) for r in both.collect()} == {(0.1, 0.2)}
+    plan = days.join(daily_risk.country_markets(spark, str(tmp_path)), ["excntry", "date"], "left")._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Window" not in plan
